@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zonescore.functions import clean_text, first_group, loose_number, nonblank, title_case
 from zonescore.operators.pages import DOCUMENTS
@@ -83,6 +84,11 @@ DECLARATION_COLUMNS = [
     "source_url",
 ]
 
+_TEXT_COLUMNS = {"city", "zone", "declaration_type", "announced_date", "source_url"}
+DECLARATION_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType() if c in _TEXT_COLUMNS else T.DoubleType()) for c in DECLARATION_COLUMNS]
+)
+
 
 def listed_documents(manifest: DataFrame) -> DataFrame:
     """Distinct (url, default_city) listings of municipal documents."""

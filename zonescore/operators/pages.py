@@ -462,6 +462,10 @@ def _valuation(kind: Column, lowered: Column) -> dict[str, Column]:
     }
 
 
+LISTING_TEXT_COLUMNS = {
+    "city", "zone", "property_title", "property_status", "transaction_type", "declaration_type", "source_url",
+}
+
 LISTING_COLUMNS = [
     "city",
     "zone",
@@ -481,6 +485,11 @@ LISTING_COLUMNS = [
 ]
 
 
+LISTING_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType() if c in LISTING_TEXT_COLUMNS else T.DoubleType()) for c in LISTING_COLUMNS]
+)
+
+
 def portal_listings(parsed: DataFrame, kind: str | None = None) -> DataFrame:
     """Listing rows of kept cards, with their page's result count; one or both portals."""
     if kind is not None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MARKET_COLUMNS = [
     "city",
@@ -23,6 +24,18 @@ MARKET_COLUMNS = [
 ]
 
 
+PROFILE_SUMS_SCHEMA = T.StructType(
+    [
+        T.StructField("city", T.StringType()),
+        T.StructField("zone", T.StringType()),
+        T.StructField("declarations", T.LongType()),
+        T.StructField("impact_sum", T.DoubleType()),
+        T.StructField("lat_sum", T.DoubleType()),
+        T.StructField("lon_sum", T.DoubleType()),
+    ]
+)
+
+
 def profile_sums(declarations: DataFrame, keys: list[str]) -> DataFrame:
     """Count and sums of impact, latitude and longitude per key.
 

@@ -38,8 +38,12 @@ def new_version_name() -> str:
     return f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_version(spark: SparkSession, location: str) -> str | None:
-    """Path of the newest committed version at ``location``, or None."""
+def latest_version(spark: SparkSession, location: str, before: str | None = None) -> str | None:
+    """Path of the newest committed version at ``location``, or None.
+
+    With ``before``, only versions whose names sort before it count, so a
+    step that rewrites its own version reads what came before it.
+    """
     path, fs = _fs(spark, location)
     if not fs.exists(path):
         return None
@@ -49,7 +53,7 @@ def latest_version(spark: SparkSession, location: str) -> str | None:
     )
     jvm = spark.sparkContext._jvm
     for name in names:
-        if not name.startswith(VERSION_PREFIX):
+        if not name.startswith(VERSION_PREFIX) or (before is not None and name >= before):
             continue
         if fs.exists(jvm.org.apache.hadoop.fs.Path(path, f"{name}/_SUCCESS")):
             return f"{location.rstrip('/')}/{name}"
@@ -81,9 +85,10 @@ def read_latest(
     location: str,
     schema: StructType,
     fmt: str = "parquet",
+    before: str | None = None,
 ) -> DataFrame | None:
     """The newest committed version at ``location`` with ``schema``, or None."""
-    path = latest_version(spark, location)
+    path = latest_version(spark, location, before)
     if path is None:
         return None
     reader = spark.read.schema(schema)
