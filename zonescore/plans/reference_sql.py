@@ -208,12 +208,14 @@ FROM landed_pages GROUP BY url
 """
 
 DROP_COUNTS = f"""
-SELECT 'declaration_rows' AS table_name, (SELECT count(*) FROM declaration_rows) AS input_rows,
-       (SELECT count(*) FROM ({CLEANED_DECLARATIONS})) AS kept_rows
-UNION ALL
-SELECT 'market_rows', (SELECT count(*) FROM market_rows), (SELECT count(*) FROM ({CLEANED_MARKET}))
-UNION ALL
-SELECT 'roi_history', (SELECT count(*) FROM roi_history), (SELECT count(*) FROM ({CLEANED_HISTORY}))
+SELECT table_name, input_rows, kept_rows, input_rows - kept_rows AS dropped_rows FROM (
+  SELECT 'declaration_rows' AS table_name, (SELECT count(*) FROM declaration_rows) AS input_rows,
+         (SELECT count(*) FROM ({CLEANED_DECLARATIONS})) AS kept_rows
+  UNION ALL
+  SELECT 'market_rows', (SELECT count(*) FROM market_rows), (SELECT count(*) FROM ({CLEANED_MARKET}))
+  UNION ALL
+  SELECT 'roi_history', (SELECT count(*) FROM roi_history), (SELECT count(*) FROM ({CLEANED_HISTORY}))
+)
 """
 
 PARSED_ANNOUNCEMENT_DATES = f"""
