@@ -41,3 +41,25 @@ def data_dir(scale: str) -> str:
 
 def rows(df) -> list[dict]:
     return [r.asDict(recursive=True) for r in df.collect()]
+
+
+def _coarse(value):
+    if isinstance(value, float):
+        return float(f"{value:.6g}")
+    return value
+
+
+def assert_same_rows(got, expected, rel=1e-9):
+    """Two collections of rows are equal as multisets, floats within ``rel``."""
+    import math
+
+    got = sorted((tuple(r) for r in got), key=lambda r: repr(tuple(_coarse(v) for v in r)))
+    expected = sorted((tuple(r) for r in expected), key=lambda r: repr(tuple(_coarse(v) for v in r)))
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        assert len(g) == len(e)
+        for a, b in zip(g, e):
+            if isinstance(a, float) and isinstance(b, float):
+                assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-12) or (math.isnan(a) and math.isnan(b)), (g, e)
+            else:
+                assert a == b, (g, e)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
 import duckdb
 import pytest
 
 from zonescore.plans import extraction, reference_sql, scoring, tuning
-from tests.conftest import data_dir
+from tests.conftest import assert_same_rows, data_dir
 
 TABLES = ["declaration_rows", "market_rows", "roi_history", "landed_pages", "source_manifest", "weight_files"]
 
@@ -37,18 +35,12 @@ CASES = [
 
 def normalise(value):
     if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return float(f"{value:.9g}")
+        return value
     if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
         return value.replace(tzinfo=None)
     return value
 
 
-def as_multiset(records):
-    return sorted((tuple(normalise(v) for v in r) for r in records), key=repr)
-
-
 def duck(folder: str, sql: str, columns: list[str]):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -63,8 +55,6 @@ def duck(folder: str, sql: str, columns: list[str]):
 def test_query_matches_reference_sql(spark, scale, name, query, sql):
     folder = data_dir(scale)
     df = query(spark, folder)
-    got = as_multiset(tuple(r) for r in df.collect())
-    expected = as_multiset(duck(folder, sql, df.columns))
-    assert len(got) == len(expected)
-    mismatches = [(g, e) for g, e in zip(got, expected) if g != e]
-    assert not mismatches[:5]
+    got = [tuple(normalise(v) for v in r) for r in df.collect()]
+    expected = [tuple(normalise(v) for v in r) for r in duck(folder, sql, df.columns)]
+    assert_same_rows(got, expected)
