@@ -12,16 +12,30 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that scans into fewer partitions than the cluster has cores.
+
+    A small export stored as one unsplittable file scans as a single task,
+    which would run all of its cleaning or parsing on one core. Inputs that
+    already split into enough partitions are returned unchanged, so large
+    tables are never reshuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def raw_declarations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, exports.DECLARATIONS)
+    return spread(table(spark, tables_dir, exports.DECLARATIONS))
 
 
 def raw_market(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, exports.MARKET)
+    return spread(table(spark, tables_dir, exports.MARKET))
 
 
 def raw_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, exports.HISTORY)
+    return spread(table(spark, tables_dir, exports.HISTORY))
 
 
 def declarations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,8 +63,8 @@ def manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "landed_pages")
+    return spread(table(spark, tables_dir, "landed_pages"))
 
 
 def document_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "document_pages")
+    return spread(table(spark, tables_dir, "document_pages"))
