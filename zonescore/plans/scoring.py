@@ -14,7 +14,7 @@ from zonescore.functions import plain_number
 from zonescore.operators import profiles, scoring
 from zonescore.operators.ranking import positions
 from zonescore.plans import inputs
-from zonescore.session import workspace
+from zonescore.session import staged, workspace
 from zonescore.sources import exports, scores
 from zonescore.sources.store import publish, read_latest
 from zonescore.sources.weights import weight_entries
@@ -210,8 +210,10 @@ def zone_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _published(spark: SparkSession, location: str, table: DataFrame) -> DataFrame:
+    """Publish a score table and return the same rows in score order."""
+    table = staged(table)
     scores.write_scores(table, location)
-    return scores.read_scores(spark, location).orderBy(*scoring.score_order())
+    return table.orderBy(*scoring.score_order())
 
 
 def score_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,7 +228,7 @@ def score_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sink_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the score table (CSV with a header) and read it back."""
     location = workspace(spark, tables_dir, "sink_scores/scores")
-    scores.write_scores(zone_scores(spark, tables_dir), location)
+    scores.write_scores(staged(zone_scores(spark, tables_dir)), location)
     return scores.read_scores(spark, location)
 
 
@@ -259,7 +261,7 @@ def projections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_within_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score rows ranked within their city, best first, without a per-city window."""
-    rows = zone_scores(spark, tables_dir)
+    rows = staged(zone_scores(spark, tables_dir))
     order = scoring.score_order()[1:]
     ranked = positions(rows, order, group=["city"], name="city_rank")
     return ranked.select(
@@ -293,7 +295,7 @@ def zone_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.count(F.when(F.col("hotspot_tier") == "High-Growth", 1)).alias("high_growth"),
         )
     )
-    ranked = positions(per_zone, [F.desc("mean_score"), F.asc("zone")], group=["city"], name="zone_rank")
+    ranked = positions(staged(per_zone), [F.desc("mean_score"), F.asc("zone")], group=["city"], name="zone_rank")
     return ranked.withColumn("zone_rank", F.col("zone_rank").cast("int"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "spark.zonescore.workspace"
 
@@ -47,6 +47,16 @@ def workspace(spark: SparkSession, tables_dir: str, job: str) -> str:
     return f"{workspace_root(spark)}/{key}/{job}"
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage.
+
+    Used before a table is both sorted and written (a sort samples its
+    input first), so the plan behind it runs once.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Settings the jobs rely on: adaptive execution with skew splitting."""
     spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from zonescore.operators.scoring import SCORE_COLUMNS, score_order
+from zonescore.session import checkpoint_dir
 from zonescore.sources.store import publish, read_latest
 
 _TEXT_COLUMNS = {"city", "zone", "hotspot_tier"}
@@ -36,5 +37,7 @@ def scan_scores(
     existing = read_scores(spark, location)
     if existing is not None:
         return existing
-    write_scores(compute(), location)
+    table = compute()
+    checkpoint_dir(spark)
+    write_scores(table.checkpoint(eager=True), location)
     return read_scores(spark, location)
