@@ -81,13 +81,31 @@ def city_profile(declarations: DataFrame) -> DataFrame:
     )
 
 
+def rolled_up_profiles(declarations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Zone and city profiles from one pass over the declarations.
+
+    The city profile is rolled up from the zone sums and counts, so it is a
+    mean over the city's declarations (not a mean of zone means) without a
+    second scan of the declarations.
+    """
+    zone_sums = profile_sums(declarations, ["city", "zone"])
+    city_sums = zone_sums.groupBy("city").agg(
+        F.sum("declarations").alias("declarations"),
+        F.sum("impact_sum").alias("impact_sum"),
+        F.sum("lat_sum").alias("lat_sum"),
+        F.sum("lon_sum").alias("lon_sum"),
+    )
+    return profile_means(zone_sums, ["city", "zone"]), profile_means(city_sums, ["city"])
+
+
 def zone_signal_lookup(market: DataFrame, declarations: DataFrame) -> DataFrame:
     """Every market row with its zone's signal and coordinates, else its city's.
 
     Each of municipal_lead_raw, lat and lon falls back on its own; ``matched``
     says whether the zone, the city or nothing was found.
     """
-    zones = zone_profile(declarations).select(
+    zone_means, city_means = rolled_up_profiles(declarations)
+    zones = zone_means.select(
         "city",
         "zone",
         F.col("municipal_lead_raw").alias("z_lead"),
@@ -95,7 +113,7 @@ def zone_signal_lookup(market: DataFrame, declarations: DataFrame) -> DataFrame:
         F.col("lon").alias("z_lon"),
         F.lit(True).alias("z_found"),
     )
-    cities = city_profile(declarations).select(
+    cities = city_means.select(
         "city",
         F.col("municipal_lead_raw").alias("c_lead"),
         F.col("lat").alias("c_lat"),

@@ -133,6 +133,11 @@ def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.zone_features(inputs.market(spark, tables_dir), inputs.declarations(spark, tables_dir))
 
 
+def _scoring_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features materialised once: normalisation reads them twice (bounds, then rows)."""
+    return staged(_features(spark, tables_dir))
+
+
 def zone_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Located market rows with signal, coordinates, velocity and undervaluation."""
     return _features(spark, tables_dir)
@@ -179,19 +184,19 @@ def undervaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def min_max_norm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six scoring signals scaled to [0, 1] over the whole feature table."""
-    normed = scoring.normalised(_features(spark, tables_dir))
+    normed = scoring.normalised(_scoring_features(spark, tables_dir))
     return normed.select("city", "zone", *[f"{s}_norm" for s in scoring.SIGNALS])
 
 
 def score_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised municipal lead, blended demand and normalised undervaluation."""
-    comps = scoring.components(_features(spark, tables_dir))
+    comps = scoring.components(_scoring_features(spark, tables_dir))
     return comps.select("city", "zone", "municipal_lead_norm", "demand_norm", "undervaluation_norm")
 
 
 def growth_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score of every feature row with the built-in default weights."""
-    scored = scoring.growth_scores(_features(spark, tables_dir), None)
+    scored = scoring.growth_scores(_scoring_features(spark, tables_dir), None)
     return scored.select("city", "zone", *scoring.WEIGHT_COLUMNS, "growth_velocity_score")
 
 
@@ -206,7 +211,7 @@ def zone_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     market_raw = exports.check_columns(inputs.raw_market(spark, tables_dir), exports.MARKET)
     decl_raw = exports.check_columns(inputs.raw_declarations(spark, tables_dir), exports.DECLARATIONS)
     features = profiles.zone_features(exports.clean_market(market_raw), exports.clean_declarations(decl_raw))
-    return scoring.score_table(features, inputs.weights(spark, tables_dir))
+    return scoring.score_table(staged(features), inputs.weights(spark, tables_dir))
 
 
 def _published(spark: SparkSession, location: str, table: DataFrame) -> DataFrame:

@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonescore.operators import tuning
+from zonescore.operators import profiles, scoring, tuning
 from zonescore.plans import inputs
 from zonescore.plans.scoring import _published
-from zonescore.session import workspace
-from zonescore.operators import profiles, scoring
+from zonescore.session import staged, workspace
 from zonescore.sources import exports
 from zonescore.sources.store import latest_version, publish
 from zonescore.sources.weights import stored_weights, weights_json
 
 
+def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned history materialised once: normalisation reads it twice (bounds, then rows)."""
+    return staged(inputs.history(spark, tables_dir))
+
+
 def history_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised score components of every cleaned history row."""
-    return tuning.history_components(inputs.history(spark, tables_dir))
+    return tuning.history_components(_history(spark, tables_dir))
 
 
 def eligible_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,17 +31,17 @@ def eligible_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def candidate_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation of every grid candidate with the observed return, per eligible city."""
-    return tuning.candidate_correlation(inputs.history(spark, tables_dir)).drop("rows")
+    return tuning.candidate_correlation(_history(spark, tables_dir)).drop("rows")
 
 
 def tune_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best grid weights per eligible city, plus the default row."""
-    return tuning.tune_weights(inputs.history(spark, tables_dir))
+    return tuning.tune_weights(_history(spark, tables_dir))
 
 
 def tuning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tuned city, the margin of the chosen candidate over the runner-up."""
-    return tuning.tuning_report(inputs.history(spark, tables_dir))
+    return tuning.tuning_report(_history(spark, tables_dir))
 
 
 def write_weights(weights: DataFrame, location: str) -> str:
@@ -59,7 +63,7 @@ def read_weights(spark: SparkSession, location: str) -> DataFrame | None:
 def sink_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tune, write the weights JSON and read it back as stored weights."""
     location = workspace(spark, tables_dir, "sink_weights/weights")
-    write_weights(tuning.tune_weights(inputs.history(spark, tables_dir)), location)
+    write_weights(tuning.tune_weights(_history(spark, tables_dir)), location)
     return read_weights(spark, location)
 
 
@@ -73,10 +77,10 @@ def tuned_scores(
     """Tune on history, store the weights, and score with the tuned rows (not rescaled)."""
     exports.check_columns(market_raw, exports.MARKET)
     exports.check_columns(declarations_raw, exports.DECLARATIONS)
-    tuned = tuning.tune_weights(exports.clean_history(history_raw))
+    tuned = staged(tuning.tune_weights(staged(exports.clean_history(history_raw))))
     write_weights(tuned, weights_location)
     features = profiles.zone_features(exports.clean_market(market_raw), exports.clean_declarations(declarations_raw))
-    return scoring.score_table(features, tuned)
+    return scoring.score_table(staged(features), tuned)
 
 
 def score_zones_tuned(spark: SparkSession, tables_dir: str) -> DataFrame:
