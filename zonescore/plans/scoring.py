@@ -129,6 +129,24 @@ def zone_signal_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.zone_signal_lookup(inputs.market(spark, tables_dir), inputs.declarations(spark, tables_dir))
 
 
+def join_zone_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cleaned market row with its exact zone's profile (null where the zone has none)."""
+    zones, _ = profiles.rolled_up_profiles(inputs.declarations(spark, tables_dir))
+    return inputs.market(spark, tables_dir).join(zones.drop("declarations"), ["city", "zone"], "left")
+
+
+def join_city_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cleaned market row with its city's profile (null where the city has none)."""
+    _, cities = profiles.rolled_up_profiles(inputs.declarations(spark, tables_dir))
+    renamed = cities.select(
+        "city",
+        F.col("municipal_lead_raw").alias("city_municipal_lead_raw"),
+        F.col("lat").alias("city_lat"),
+        F.col("lon").alias("city_lon"),
+    )
+    return inputs.market(spark, tables_dir).join(renamed, "city", "left")
+
+
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.zone_features(inputs.market(spark, tables_dir), inputs.declarations(spark, tables_dir))
 
@@ -194,6 +212,17 @@ def score_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comps.select("city", "zone", "municipal_lead_norm", "demand_norm", "undervaluation_norm")
 
 
+def demand_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The blended demand component of every feature row, with the four signals it blends."""
+    comps = scoring.components(_scoring_features(spark, tables_dir))
+    return comps.select(
+        "city",
+        "zone",
+        *[f"{signal}_norm" for signal, _ in scoring.DEMAND_BLEND],
+        "demand_norm",
+    )
+
+
 def growth_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score of every feature row with the built-in default weights."""
     scored = scoring.growth_scores(_scoring_features(spark, tables_dir), None)

@@ -39,6 +39,19 @@ def tune_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tuning.tune_weights(_history(spark, tables_dir))
 
 
+def best_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per eligible city, the winning grid candidate and its correlation (null index if none wins)."""
+    report = tuning.tuning_report(_history(spark, tables_dir))
+    return report.select(
+        "city",
+        F.col("best_index").alias("grid_index"),
+        F.col("best_r").alias("r"),
+        "municipal",
+        "demand",
+        "undervaluation",
+    )
+
+
 def tuning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tuned city, the margin of the chosen candidate over the runner-up."""
     return tuning.tuning_report(_history(spark, tables_dir))
