@@ -95,11 +95,12 @@ def listed_documents(manifest: DataFrame) -> DataFrame:
     return manifest.filter(F.col("source_kind") == DOCUMENTS).select("url", "default_city").distinct()
 
 
-def document_texts(pages: DataFrame) -> DataFrame:
-    """Per URL: pages joined in page order (then by text) and cleaned; empty texts dropped."""
-    grouped = pages.groupBy("url").agg(
-        F.collect_set(F.struct("page_no", "text", "fetched_at")).alias("pages")
-    )
+def texts_from_page_sets(grouped: DataFrame) -> DataFrame:
+    """Per URL, from its set of distinct pages (structs led by page_no and text): the joined text.
+
+    Pages with null or empty text are skipped; the rest are joined in page
+    order (then by text) and cleaned. Documents whose text is empty are dropped.
+    """
     kept = F.array_sort(F.filter("pages", lambda p: p["text"].isNotNull() & (p["text"] != "")))
     texts = grouped.select(
         "url",
@@ -109,11 +110,26 @@ def document_texts(pages: DataFrame) -> DataFrame:
     return texts.filter(F.col("text") != "")
 
 
+def document_texts(pages: DataFrame) -> DataFrame:
+    """Per URL: pages joined in page order (then by text) and cleaned; empty texts dropped.
+
+    Exact repeated page rows collapse in the set aggregate, map-side.
+    """
+    grouped = pages.groupBy("url").agg(
+        F.collect_set(F.struct("page_no", "text", "fetched_at")).alias("pages")
+    )
+    return texts_from_page_sets(grouped)
+
+
+def listed_pages(manifest: DataFrame, pages: DataFrame) -> DataFrame:
+    """Document pages whose URL the manifest lists as a municipal document."""
+    return pages.join(listed_documents(manifest).select("url").distinct(), "url", "left_semi")
+
+
 def assemble_documents(manifest: DataFrame, pages: DataFrame) -> DataFrame:
     """One cleaned text per listed (url, default_city); documents without text are absent."""
-    listed = listed_documents(manifest)
-    own = pages.join(listed.select("url").distinct(), "url", "left_semi")
-    return document_texts(own).join(listed, "url").select("url", "default_city", "pages", "text")
+    texts = document_texts(listed_pages(manifest, pages))
+    return texts.join(listed_documents(manifest), "url").select("url", "default_city", "pages", "text")
 
 
 def declaration_type(lowered: Column) -> Column:

@@ -8,8 +8,11 @@ so no row is lost or repeated across restarts.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from zonescore.operators import documents, pages, profiles
@@ -91,33 +94,80 @@ def maintain_zone_profile(stream: DataFrame, profile_location: str, checkpoint:
 # ---------------------------------------------------------------- documents
 
 
+PAGE_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("page_nos", T.ArrayType(T.IntegerType())),
+        T.StructField("texts", T.ArrayType(T.StringType())),
+        T.StructField("fetched", T.ArrayType(T.LongType())),
+    ]
+)
+PAGE_SET_SCHEMA = T.StructType([T.StructField("url", T.StringType()), *PAGE_STATE_SCHEMA.fields])
+
+
+def merge_page_sets(key, batches, state):
+    """Add a document's newly arrived pages to its set of distinct pages seen so far.
+
+    Exact repeated page rows count once. Emits the document's whole page set,
+    so the caller can re-derive the document from everything seen.
+    """
+    seen = set()
+    if state.exists:
+        page_nos, texts, fetched = state.get
+        seen.update(zip(page_nos, texts, fetched))
+    for batch in batches:
+        seen.update(zip(batch["page_no"].tolist(), batch["text"].tolist(), batch["fetched_us"].tolist()))
+    page_nos, texts, fetched = (list(column) for column in zip(*seen)) if seen else ([], [], [])
+    state.update((page_nos, texts, fetched))
+    yield pd.DataFrame({"url": [key[0]], "page_nos": [page_nos], "texts": [texts], "fetched": [fetched]})
+
+
+def page_sets(stream: DataFrame) -> DataFrame:
+    """Per touched document, its set of distinct pages, kept in streaming state keyed by URL."""
+    pages = stream.select("url", "page_no", "text", F.unix_micros("fetched_at").alias("fetched_us"))
+    return pages.groupBy("url").applyInPandasWithState(
+        merge_page_sets, PAGE_SET_SCHEMA, PAGE_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )
+
+
+def _as_pages(sets: DataFrame) -> DataFrame:
+    zipped = F.arrays_zip("page_nos", "texts", "fetched")
+    pages = F.transform(
+        zipped,
+        lambda p: F.struct(
+            p["page_nos"].alias("page_no"), p["texts"].alias("text"), p["fetched"].alias("fetched_us")
+        ),
+    )
+    return sets.select("url", pages.alias("pages"))
+
+
 def maintain_document_declarations(
     stream: DataFrame,
     manifest: DataFrame,
-    page_store: str,
     declarations_location: str,
     checkpoint: str,
 ) -> None:
-    """Re-derive every document touched by a batch from all of its pages seen so far.
+    """Keep one declaration per listed document while its pages arrive in any order.
 
-    Pages are kept in a store keyed by batch; a touched document's old rows
-    are replaced by the rows derived from its complete page set.
+    Each micro-batch emits, for every document it touched, all pages seen so
+    far (from the state store); those documents are re-derived and replace
+    their earlier rows in the declarations table.
     """
     spark = stream.sparkSession
-    schema = stream.schema
+    sets = page_sets(documents.listed_pages(manifest, stream))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, page_store, batch_id)
-        touched = batch.select("url").distinct()
-        seen = read_batches(spark, page_store, schema).join(touched, "url", "left_semi")
-        fresh = documents.document_declarations(documents.assemble_documents(manifest, seen))
-        current = read_latest(spark, declarations_location, fresh.schema, before=batch_version(batch_id))
-        kept = fresh if current is None else current.join(
-            touched.withColumnRenamed("url", "source_url"), "source_url", "left_anti"
-        ).unionByName(fresh)
-        publish(kept, declarations_location, version=batch_version(batch_id))
-
-    run(stream.writeStream.foreachBatch(merge), checkpoint)
+        version = batch_version(batch_id)
+        texts = documents.texts_from_page_sets(_as_pages(batch))
+        assembled = texts.join(documents.listed_documents(manifest), "url").select(
+            "url", "default_city", "pages", "text"
+        )
+        fresh = documents.document_declarations(assembled)
+        current = read_latest(spark, declarations_location, documents.DECLARATION_SCHEMA, before=version)
+        touched = batch.select(F.col("url").alias("source_url"))
+        kept = fresh if current is None else current.join(touched, "source_url", "left_anti").unionByName(fresh)
+        publish(kept, declarations_location, version=version)
+
+    run(sets.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
 
 # ---------------------------------------------------------------- landed pages

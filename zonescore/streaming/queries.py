@@ -18,8 +18,9 @@ from zonescore.streaming import jobs
 
 
 def _stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    schema = inputs.table(spark, tables_dir, table).schema
-    return jobs.read_table_stream(spark, tables_dir, f"{table}.parquet", schema)
+    """Every parquet file of ``table`` in the folder, one file per micro-batch, as files land."""
+    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}*.parquet").schema
+    return jobs.read_table_stream(spark, tables_dir, f"{table}*.parquet", schema)
 
 
 def stream_validate_market(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,9 +47,7 @@ def stream_extract_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = workspace(spark, tables_dir, "stream_extract_documents")
     stream = _stream(spark, tables_dir, "document_pages")
     manifest = inputs.manifest(spark, tables_dir)
-    jobs.maintain_document_declarations(
-        stream, manifest, f"{base}/pages", f"{base}/declarations", f"{base}/checkpoint"
-    )
+    jobs.maintain_document_declarations(stream, manifest, f"{base}/declarations", f"{base}/checkpoint")
     rows = read_latest(spark, f"{base}/declarations", documents.DECLARATION_SCHEMA)
     return rows if rows is not None else spark.createDataFrame([], documents.DECLARATION_SCHEMA)
 
