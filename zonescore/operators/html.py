@@ -9,15 +9,22 @@ of its descendant text joined with spaces, with white space collapsed.
 The parse emits, per page, only what the extraction jobs need: the page
 text, its tables (headers and cell rows) and its listing cards. Everything
 after that runs as Spark expressions.
+
+The module registers itself to be pickled by value, so Python workers need
+no installed copy of this package.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Elements with no content and no end tag.
 VOID_TAGS = {

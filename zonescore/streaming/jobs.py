@@ -8,16 +8,15 @@ so no row is lost or repeated across restarts.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from zonescore.operators import documents, pages, profiles
 from zonescore.sources import exports
 from zonescore.sources.store import VERSION_PREFIX, publish, read_latest
+from zonescore.streaming.state import PAGE_SET_SCHEMA, PAGE_STATE_SCHEMA, merge_page_sets
 
 BATCH_DIR = "batch_id"
 
@@ -94,33 +93,6 @@ def maintain_zone_profile(stream: DataFrame, profile_location: str, checkpoint:
 # ---------------------------------------------------------------- documents
 
 
-PAGE_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("page_nos", T.ArrayType(T.IntegerType())),
-        T.StructField("texts", T.ArrayType(T.StringType())),
-        T.StructField("fetched", T.ArrayType(T.LongType())),
-    ]
-)
-PAGE_SET_SCHEMA = T.StructType([T.StructField("url", T.StringType()), *PAGE_STATE_SCHEMA.fields])
-
-
-def merge_page_sets(key, batches, state):
-    """Add a document's newly arrived pages to its set of distinct pages seen so far.
-
-    Exact repeated page rows count once. Emits the document's whole page set,
-    so the caller can re-derive the document from everything seen.
-    """
-    seen = set()
-    if state.exists:
-        page_nos, texts, fetched = state.get
-        seen.update(zip(page_nos, texts, fetched))
-    for batch in batches:
-        seen.update(zip(batch["page_no"].tolist(), batch["text"].tolist(), batch["fetched_us"].tolist()))
-    page_nos, texts, fetched = (list(column) for column in zip(*seen)) if seen else ([], [], [])
-    state.update((page_nos, texts, fetched))
-    yield pd.DataFrame({"url": [key[0]], "page_nos": [page_nos], "texts": [texts], "fetched": [fetched]})
-
-
 def page_sets(stream: DataFrame) -> DataFrame:
     """Per touched document, its set of distinct pages, kept in streaming state keyed by URL."""
     pages = stream.select("url", "page_no", "text", F.unix_micros("fetched_at").alias("fetched_us"))
