@@ -59,3 +59,30 @@ def test_rerun_resumes_without_repeating(spark, landed):
     first = streams.stream_zone_profile(spark, landed).collect()
     again = streams.stream_zone_profile(spark, landed).collect()
     assert_same_rows(first, again)
+
+
+def test_streams_resume_when_more_files_land(spark, landed, tmp_path):
+    """Half the files land, the streams run and stop; the rest land and the streams resume."""
+    folder = tmp_path / "arriving"
+    folder.mkdir()
+    for table in ("source_manifest", "weight_files"):
+        shutil.copy(os.path.join(landed, f"{table}.parquet"), folder / f"{table}.parquet")
+
+    def land(parts):
+        for table in ("market_rows", "declaration_rows", "document_pages", "landed_pages"):
+            for part in parts:
+                shutil.copy(os.path.join(landed, f"{table}-part{part}.parquet"), folder / f"{table}-part{part}.parquet")
+
+    land([2, 0])
+    streams.stream_zone_profile(spark, str(folder))
+    streams.stream_extract_documents(spark, str(folder))
+    streams.stream_validate_market(spark, str(folder))
+    streams.stream_extract_pages(spark, str(folder))
+    land([3, 1])
+    odd = data_dir("odd")
+    assert_same_rows(streams.stream_zone_profile(spark, str(folder)).collect(), scoring.zone_profile(spark, odd).collect())
+    assert_same_rows(
+        streams.stream_extract_documents(spark, str(folder)).collect(), extraction.document_declarations(spark, odd).collect()
+    )
+    assert_same_rows(streams.stream_validate_market(spark, str(folder)).collect(), scoring.scan_market(spark, odd).collect())
+    assert_same_rows(streams.stream_extract_pages(spark, str(folder)).collect(), extraction.union_market(spark, odd).collect())
