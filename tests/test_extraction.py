@@ -39,7 +39,7 @@ def parsed(spark, page_rows, manifest_rows, kinds=None):
 
 def cards_of(spark, html, kind):
     p = parsed(spark, [(1, "u1", 200, WHEN, html)], [(kind, "u1", "Delhi NCR")])
-    return rows(pages.card_fields(pages._cards(p)))
+    return rows(pages.card_fields(pages.cards_with_page_counts(p)))
 
 
 def test_portal_a_card(spark):

@@ -14,6 +14,9 @@ NULL_TOKENS = [
 
 DEFAULT_CITY = "default"
 
+# The tokens as one SQL array literal, built on the JVM side in a single call.
+_TOKENS_SQL = "array(" + ", ".join("'" + t + "'" for t in NULL_TOKENS) + ")"
+
 # Optional sign, ASCII digits with at most one decimal point, optional exponent.
 _PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INFINITY = float("inf")
@@ -21,7 +24,7 @@ _INFINITY = float("inf")
 
 def is_missing(col: Column) -> Column:
     """True for null and for the null tokens."""
-    return col.isNull() | col.isin(NULL_TOKENS)
+    return col.isNull() | F.array_contains(F.expr(_TOKENS_SQL), col)
 
 
 def present(col: Column) -> Column:

@@ -329,7 +329,8 @@ def page_result_count(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _cards(parsed: DataFrame) -> DataFrame:
+def cards_with_page_counts(parsed: DataFrame) -> DataFrame:
+    """Cards of portal pages, each carrying its page's listing density and search volume."""
     pages = _portal_pages(parsed)
     cards = pages.select(
         "fetch_id", "source_kind", "default_city", "url", "listing_density", "search_volume",
@@ -346,7 +347,7 @@ def _cards(parsed: DataFrame) -> DataFrame:
 
 def listing_cards(parsed: DataFrame) -> DataFrame:
     """Portal pages exploded into de-duplicated cards with text, headings and link texts."""
-    return _cards(parsed).select(
+    return cards_with_page_counts(parsed).select(
         "fetch_id", "source_kind", "default_city", "url", "card_no", "text", "headings", "link_texts"
     )
 
@@ -494,5 +495,5 @@ def portal_listings(parsed: DataFrame, kind: str | None = None) -> DataFrame:
     """Listing rows of kept cards, with their page's result count; one or both portals."""
     if kind is not None:
         parsed = parsed.filter(F.col("source_kind") == kind)
-    fields = card_fields(_cards(parsed)).filter(F.col("kept"))
+    fields = card_fields(cards_with_page_counts(parsed)).filter(F.col("kept"))
     return fields.select(*[F.col("url").alias(c) if c == "source_url" else F.col(c) for c in LISTING_COLUMNS])

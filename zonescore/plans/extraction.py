@@ -22,7 +22,7 @@ def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _cards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pages.card_fields(pages._cards(_parsed(spark, tables_dir, pages.PORTAL_KINDS)))
+    return pages.card_fields(pages.cards_with_page_counts(_parsed(spark, tables_dir, pages.PORTAL_KINDS)))
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -243,7 +243,7 @@ def zone_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.score_table(staged(features), inputs.weights(spark, tables_dir))
 
 
-def _published(spark: SparkSession, location: str, table: DataFrame) -> DataFrame:
+def publish_scores(spark: SparkSession, location: str, table: DataFrame) -> DataFrame:
     """Publish a score table and return the same rows in score order."""
     table = staged(table)
     scores.write_scores(table, location)
@@ -256,7 +256,7 @@ def score_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the published table in city order, best score first.
     """
     location = workspace(spark, tables_dir, "score_zones/scores")
-    return _published(spark, location, zone_scores(spark, tables_dir))
+    return publish_scores(spark, location, zone_scores(spark, tables_dir))
 
 
 def sink_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

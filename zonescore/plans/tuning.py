@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from zonescore.operators import profiles, scoring, tuning
 from zonescore.plans import inputs
-from zonescore.plans.scoring import _published
+from zonescore.plans.scoring import publish_scores
 from zonescore.session import staged, workspace
 from zonescore.sources import exports
 from zonescore.sources.store import latest_version, publish
@@ -106,4 +106,4 @@ def score_zones_tuned(spark: SparkSession, tables_dir: str) -> DataFrame:
         inputs.raw_history(spark, tables_dir),
         f"{base}/weights",
     )
-    return _published(spark, f"{base}/scores", table)
+    return publish_scores(spark, f"{base}/scores", table)

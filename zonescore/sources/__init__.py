@@ -1,0 +1 @@
+"""Readers, cleaners and writers: text exports, stored weights, the score table, versioned folders."""

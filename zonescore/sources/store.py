@@ -19,7 +19,8 @@ from pyspark.sql.types import StructType
 VERSION_PREFIX = "version-"
 
 
-def _fs(spark: SparkSession, location: str):
+def filesystem(spark: SparkSession, location: str):
+    """The Hadoop path and file system of ``location``."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(location)
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -44,7 +45,7 @@ def latest_version(spark: SparkSession, location: str, before: str | None = None
     With ``before``, only versions whose names sort before it count, so a
     step that rewrites its own version reads what came before it.
     """
-    path, fs = _fs(spark, location)
+    path, fs = filesystem(spark, location)
     if not fs.exists(path):
         return None
     names = sorted(

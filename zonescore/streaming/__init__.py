@@ -1,0 +1 @@
+"""Structured Streaming jobs over tables that land as files."""

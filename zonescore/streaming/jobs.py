@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from zonescore.operators import documents, pages, profiles
 from zonescore.sources import exports
-from zonescore.sources.store import VERSION_PREFIX, publish, read_latest
+from zonescore.sources.store import VERSION_PREFIX, filesystem, publish, read_latest
 from zonescore.streaming.state import PAGE_SET_SCHEMA, PAGE_STATE_SCHEMA, merge_page_sets
 
 BATCH_DIR = "batch_id"
@@ -42,9 +42,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """All micro-batch folders under ``root``, without the batch column."""
-    from zonescore.sources.store import _fs
-
-    path, fs = _fs(spark, root)
+    path, fs = filesystem(spark, root)
     if not fs.exists(path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root}/{BATCH_DIR}=*")
