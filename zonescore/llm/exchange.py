@@ -23,8 +23,11 @@ NO_ID = np.iinfo(np.int64).min
 
 
 def part_count(docs: DataFrame) -> int:
-    """A prime at least twice the shuffle partitions, so that evenly spaced ids don't share parts."""
-    n = max(7, 2 * shuffle_partitions(docs.sparkSession))
+    """A prime no smaller than the shuffle partitions, so that evenly spaced ids don't share parts.
+
+    Each part may answer each other part with one row, so there are no more parts than that.
+    """
+    n = max(7, shuffle_partitions(docs.sparkSession))
     while any(n % d == 0 for d in range(2, int(n**0.5) + 1)):
         n += 1
     return n
