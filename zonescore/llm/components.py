@@ -25,13 +25,9 @@ def components(links: DataFrame) -> DataFrame:
             .join(names, F.col("a") == names["node"])
             .select("node", F.least("near", "component").alias("component"), F.col("component").alias("before"))
         )
-        near = stored(near)
         of_name = near.select(F.col("node").alias("name"), F.col("component").alias("further"))
-        names = stored(
-            near.join(of_name, near["component"] == of_name["name"], "left").select(
-                "node", F.least("component", "further").alias("component"), "before"
-            )
-        )
+        near = near.join(of_name, near["component"] == of_name["name"], "left")
+        names = stored(near.select("node", F.least("component", "further").alias("component"), "before"))
         if names.filter("component <> before").isEmpty():
             return names.select("node", "component")
         names = names.select("node", "component")

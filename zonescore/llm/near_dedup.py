@@ -6,6 +6,9 @@ places are chosen at random, and documents branch by the tokens they have
 there, so similar documents tend to stay together. Nodes that have become
 small are compared exhaustively, large ones branch again. Independent trees
 are repeated until a pair at the threshold is missed with negligible chance.
+A node that is still large holds a large group of similar documents and chooses
+one place only: every document there has many partners, and the number of its
+branches stays bounded however large the group is.
 Pairs that look similar are then confirmed on their full shingle sets.
 
 Documents with equal sets enter the trees once. In a node, each document is
@@ -32,9 +35,9 @@ from zonescore.llm.tables import documents, stored
 PLACES = 128
 TREES = 10
 #: Branchings before nodes are first looked at, and most documents of a node that is compared exhaustively.
-FIRST_DEPTH, SMALL_NODE = 2, 48
-#: Beyond this depth, documents of a node have nearly equal signatures.
-LAST_DEPTH = 24
+FIRST_DEPTH, SMALL_NODE = 2, 96
+#: After so many looks, documents of a large node have nearly equal signatures.
+LOOKS = 10
 #: Estimates are trusted to this margin below the threshold.
 MARGIN = 0.16
 #: A document's partners in one node: all in small nodes, else the most similar.
@@ -62,11 +65,11 @@ def shingle_sets(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
 def _signatures(block: Block, size: int) -> pa.RecordBatch:
     hashes, bounds = shingle_sets(block, size)
     full = np.flatnonzero(np.diff(bounds))
-    tokens = np.zeros((len(block.ids), PLACES), np.uint32)
+    tokens = np.zeros((len(block.ids), PLACES), np.uint16)
     sums = np.zeros((2, len(block.ids)), np.uint64)
     if len(full):
         for place, factor in enumerate(_FACTORS):
-            tokens[full, place] = np.minimum.reduceat(hashes * factor, bounds[full]) >> np.uint64(32)
+            tokens[full, place] = np.minimum.reduceat(hashes * factor, bounds[full]) >> np.uint64(16) & np.uint64(0xFFFF)
         sums[0, full] = np.add.reduceat(hashes, bounds[full])
         sums[1, full] = np.add.reduceat(mixed(hashes), bounds[full])
     return pa.RecordBatch.from_arrays(
@@ -81,23 +84,23 @@ def _signatures(block: Block, size: int) -> pa.RecordBatch:
     )
 
 
-def _branch(node: np.ndarray, row: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _branch(node: np.ndarray, row: np.ndarray, tokens: np.ndarray, fork: bool) -> tuple[np.ndarray, np.ndarray]:
     """One more branching: the children's names and the documents that go there.
 
-    A node chooses one place, or with a chance of a third two, so that a pair
-    at similarity 0.75 stays together in one child on average.
+    A node that may fork chooses one place, or with a chance of a third two, so
+    that a pair at similarity 0.75 stays together in one child on average.
     """
     draw = mixed(node ^ np.uint64(0x5851F42D4C957F2D))
     first = (draw % np.uint64(PLACES)).astype(np.int64)
     second = (first + 1 + ((draw >> np.uint64(16)) % np.uint64(PLACES - 1)).astype(np.int64)) % PLACES
-    two = (draw >> np.uint64(40)) % np.uint64(3) == 0
+    two = ((draw >> np.uint64(40)) % np.uint64(3) == 0) & fork
     place, row, node = np.concatenate((first, second[two])), np.concatenate((row, row[two])), np.concatenate((node, node[two]))
     child = mixed(node + mixed(tokens[row, place].astype(np.uint64) * np.uint64(PLACES) + place.astype(np.uint64)))
     return child, row
 
 
 def _tokens(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, PLACES)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, PLACES)
 
 
 def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,17 +109,21 @@ def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = np.tile(np.arange(len(ids)), TREES)
         node = mixed(np.repeat(np.arange(1, TREES + 1, dtype=np.uint64), len(ids)))
         for _ in range(FIRST_DEPTH):
-            node, row = _branch(node, row, tokens)
+            node, row = _branch(node, row, tokens, True)
         yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), pa.array(ids[row])], names=["node", "id"])
 
 
 def _children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Branch large nodes again, the more often the larger they are."""
     for batch in batches:
         ids, tokens = batch.column("id").to_numpy(), _tokens(batch.column("signature"))
-        node, row = batch.column("node").to_numpy().view(np.uint64), np.arange(len(ids))
-        for _ in range(2):
-            node, row = _branch(node, row, tokens)
-        yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), pa.array(ids[row])], names=["node", "id"])
+        times = np.ceil(np.log2(batch.column("size").to_numpy() / SMALL_NODE)).astype(np.int64)
+        for n in np.unique(times):
+            row = np.flatnonzero(times == n)
+            node = batch.column("node").to_numpy()[row].view(np.uint64)
+            for _ in range(n):
+                node, row = _branch(node, row, tokens, False)
+            yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), pa.array(ids[row])], names=["node", "id"])
 
 
 def _compare(least: float, band: int):
@@ -160,29 +167,29 @@ def _candidates(reps: DataFrame, similarity: float) -> DataFrame:
     parts = part_count(reps)
     signatures = reps.select("id", "signature")
     members = signatures.mapInArrow(_roots, "node long, id long")
-    pairs, depth = None, FIRST_DEPTH
-    while True:
-        members = stored(members.distinct())
+    pairs = None
+    for look in range(LOOKS):
+        members = stored(members)
         sizes = members.groupBy("node").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
         members = stored(members.join(sizes, "node").join(signatures, "id"))
-        last = depth >= LAST_DEPTH
+        large = members.filter(F.col("size") > SMALL_NODE)
+        last = look == LOOKS - 1 or large.isEmpty()
+        # Nodes still large at the last look hold nearly equal documents: there, neighbours are compared.
         small = members if last else members.filter(F.col("size") <= SMALL_NODE)
-        # Nodes still large at the last depth hold nearly equal documents: there, neighbours are compared.
         near = (
             small.withColumn("part", F.pmod("node", F.lit(parts)))
             .groupBy("part")
             .applyInArrow(_compare(similarity - MARGIN, SMALL_NODE), "a long, b long, rank long")
         )
         pairs = near if pairs is None else pairs.union(near)
-        large = members.filter(F.col("size") > SMALL_NODE)
-        if last or large.isEmpty():
-            return stored(pairs.groupBy("a", "b").agg(F.min("rank").alias("rank")))
-        members = large.select("node", "id", "signature").mapInArrow(_children, "node long, id long")
-        depth += 2
+        if last:
+            break
+        members = large.select("node", "id", "size", "signature").mapInArrow(_children, "node long, id long")
+    return stored(pairs.groupBy("a", "b").agg(F.min("rank").alias("rank")))
 
 
-def _confirmed(pairs: DataFrame, read: DataFrame, size: int, similarity: float) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def _sets_of(pairs: DataFrame, read: DataFrame, size: int) -> DataFrame:
+    """The full shingle sets of the documents in ``pairs``, as packed sorted hashes."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,6 +198,15 @@ def _confirmed(pairs: DataFrame, read: DataFrame, size: int, similarity: float)
                 own = [planes(hashes[a:b] >> np.uint64(24), 5) for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays([pa.array(block.ids), pa.array(own, pa.binary())], names=["id", "shingles"])
 
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    # The ids grow with the corpus, so they are merged with it, never broadcast.
+    own = read.join(needed.hint("merge"), "id", "left_semi").select("id", "text")
+    return stored(own.mapInArrow(sets, "id long, shingles binary").dropDuplicates(["id"]))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -202,10 +218,8 @@ def _confirmed(pairs: DataFrame, read: DataFrame, size: int, similarity: float)
                 keep.append(100 * common >= round(100 * similarity) * (len(joined) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    own = stored(read.join(needed, "id", "left_semi").select("id", "text").mapInArrow(sets, "id long, shingles binary").dropDuplicates(["id"]))
-    one = own.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
-    other = own.select(F.col("id").alias("b"), F.col("shingles").alias("other"))
+    one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
+    other = sets.select(F.col("id").alias("b"), F.col("shingles").alias("other"))
     return pairs.select("a", "b").join(one, "a").join(other, "b").mapInArrow(confirm, "a long, b long")
 
 
@@ -238,8 +252,9 @@ def near_duplicates(
     signed = stored(read.mapInArrow(signatures, "id long, n_shingles long, sum1 long, sum2 long, signature binary"))
     reps = stored(signed.filter("n_shingles > 0").groupBy(*sets).agg(F.min("id").alias("id"), F.first("signature").alias("signature")))
     candidates = _candidates(reps, similarity)
+    full = _sets_of(candidates, read, shingle)
     # The most similar partners link most of a group; then only pairs between groups are open.
-    links = stored(_confirmed(candidates.filter("rank < 2"), read, shingle, similarity))
+    links = stored(_confirmed(candidates.filter("rank < 2"), full, similarity))
     names = components(links)
     one = names.select(F.col("node").alias("a"), F.col("component").alias("group_a"))
     other = names.select(F.col("node").alias("b"), F.col("component").alias("group_b"))
@@ -249,7 +264,7 @@ def near_duplicates(
         .join(other, "b", "left")
         .filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
     )
-    more = stored(_confirmed(stored(between.select("a", "b")), read, shingle, similarity))
+    more = stored(_confirmed(between, full, similarity))
     names = components(links.union(more))
     named = reps.select(*sets, F.col("id").alias("node")).join(names, "node", "left")
     named = named.select(*sets, F.coalesce("component", "node").alias("component"))
