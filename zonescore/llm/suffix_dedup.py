@@ -45,7 +45,7 @@ SAMPLE = 32
 
 _STRETCH = {"key": (np.uint64, None), "whole": (np.uint64, None), "id": (np.int64, None), "at": (np.uint32, None), "n": (np.uint32, None), "periodic": (np.uint8, None)}
 _FOUND = {"id": (np.int64, None), "at": (np.uint32, None), "n": (np.uint32, None)}
-_PAIR = {"key": (np.uint64, None), "next": (np.uint64, None), "id": (np.int64, None), "at": (np.uint32, None), "starts": (np.uint8, None)}
+_PAIR = {"pair": (np.uint64, None), "id": (np.int64, None), "at": (np.uint32, None), "starts": (np.uint8, None)}
 _RANK = {"id": (np.int64, None), "at": (np.uint32, None), "rank": (np.uint64, None), "starts": (np.uint8, None)}
 _DONE, _OPEN = 1, 2
 
@@ -143,8 +143,9 @@ def earlier_strings_removed(
     if length < 2 * SAMPLE:
         raise ValueError(f"length must be at least {2 * SAMPLE} bytes")
     parts, read = part_count(docs), texts(docs, id_col, text_col)
-    quarter = -(-length // 4)
-    half = 2 * quarter
+    # Hashes of just under half the threshold double to nearly all of it; the last offset covers the rest.
+    short = (length - 1) // 2 - 1
+    long = 2 * short
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,7 +174,7 @@ def earlier_strings_removed(
         return _table(fields, packed(found["id"] % parts, found, fields))
 
     def first_ranks(own: pa.Table, rows: pa.Table) -> pa.Table:
-        """Pairs of quarter-length hashes at the open strings, and half a length further on."""
+        """Pairs of short hashes at the open strings, and at the last offset from them."""
         found = sorted_by_id(unpacked(rows, _FOUND | {"state": (np.uint8, None)}))
         found = {k: v[found["state"] == _OPEN] for k, v in found.items()}
         out = []
@@ -182,20 +183,20 @@ def earlier_strings_removed(
             start = block.bounds[text] + found["at"][mine].astype(np.int64)
             n = found["n"][mine].astype(np.int64)
             inside = start + n + length - 1 <= block.bounds[text + 1]
-            size = max(0, len(block.data) - half + 1)
-            begins, needed = (covered(start[inside] + by, start[inside] + n[inside] + by, size + length)[:size] for by in (0, length - half))
+            size = max(0, len(block.data) - long + 1)
+            begins, needed = (covered(start[inside] + by, start[inside] + n[inside] + by, size + length)[:size] for by in (0, length - long))
             at = np.flatnonzero(begins | needed)
-            short = mixed(rolling(BYTE_CODES[block.data], quarter))
+            codes = mixed(rolling(BYTE_CODES[block.data], short))
             text = block.text_of(at)
-            pair = {"key": short[at], "next": short[at + quarter], "id": block.ids[text], "at": at - block.bounds[text], "starts": begins[at]}
-            out.append(packed(_meeting_part(pair, parts), pair, _PAIR))
+            places = {"id": block.ids[text], "at": at - block.bounds[text], "starts": begins[at]}
+            out.append(_paired(codes[at], codes[at + short], places, parts))
         return _table(_PAIR, *out)
 
     def rerank(rows: pa.Table) -> pa.Table:
         """Sort position and rank pairs; equal pairs get their earliest position as new rank."""
         pair = unpacked(rows, _PAIR)
-        order = np.lexsort((pair["at"], pair["id"], pair["next"], pair["key"]))
-        group = _first_of(order, pair["key"], pair["next"])
+        order = np.lexsort((pair["at"], pair["id"], pair["pair"]))
+        group = _first_of(order, pair["pair"])
         size = np.bincount(group, minlength=len(order) + 1)[group]
         order, first = order[size > 1], order[group][size > 1]
         place = mixed(pair["id"].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + pair["at"])
@@ -211,18 +212,18 @@ def earlier_strings_removed(
         _, which = np.unique(rank["id"], return_inverse=True)
         line = which.astype(np.int64) * (1 << 33) + rank["at"]
         begins = np.flatnonzero(rank["starts"] > 0)
-        beyond = np.searchsorted(line, line[begins] + length - half)
+        beyond = np.searchsorted(line, line[begins] + length - long)
         there = beyond < len(line)
-        there[there] = line[beyond[there]] == line[begins[there]] + length - half
+        there[there] = line[beyond[there]] == line[begins[there]] + length - long
         begins, beyond = begins[there], beyond[there]
-        pair = {"key": rank["rank"][begins], "next": rank["rank"][beyond], "id": rank["id"][begins], "at": rank["at"][begins], "starts": np.ones(len(begins))}
-        return _table(_PAIR, packed(_meeting_part(pair, parts), pair, _PAIR))
+        places = {"id": rank["id"][begins], "at": rank["at"][begins], "starts": np.ones(len(begins))}
+        return _table(_PAIR, _paired(rank["rank"][begins], rank["rank"][beyond], places, parts))
 
     def repeats(rows: pa.Table) -> pa.Table:
         """Strings of full length whose rank is an earlier position."""
         pair = unpacked(rows, _PAIR)
-        order = np.lexsort((pair["at"], pair["id"], pair["next"], pair["key"]))
-        first = order[_first_of(order, pair["key"], pair["next"])]
+        order = np.lexsort((pair["at"], pair["id"], pair["pair"]))
+        first = order[_first_of(order, pair["pair"])]
         later = order[(pair["id"][first] != pair["id"][order]) | (pair["at"][first] != pair["at"][order])]
         found = {"id": pair["id"][later], "at": pair["at"][later], "n": np.ones(len(later))}
         return _table(_FOUND, packed(found["id"] % parts, found, _FOUND))
@@ -244,8 +245,10 @@ def earlier_strings_removed(
     )
 
 
-def _meeting_part(pair: dict[str, np.ndarray], parts: int) -> np.ndarray:
-    return (mixed(pair["key"] ^ (pair["next"] << np.uint64(1))) >> np.uint64(20)).astype(np.int64) % parts
+def _paired(rank: np.ndarray, further: np.ndarray, places: dict[str, np.ndarray], parts: int) -> pa.RecordBatch:
+    """Pairs of ranks, packed into one number each; the part holds more of their bits."""
+    part = (mixed(further + rank * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(20)).astype(np.int64) % parts
+    return packed(part, {"pair": mixed(rank + further * np.uint64(0x9E3779B97F4A7C15)), **places}, _PAIR)
 
 
 def _only_done(parts: int):
