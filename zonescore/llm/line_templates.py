@@ -28,8 +28,8 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
     fields = lambda tokens: F.transform(F.slice(tokens, 1, LEADING), lambda t: F.when(t.rlike("[0-9]"), "").otherwise(t))
-    named = once(words(F.col("line")), lambda t: F.struct(t.alias("tokens"), F.xxhash64(F.size(t), fields(t)).alias("leaf")))
-    return lines.select("id", "text_hash", "at", named.alias("x")).select("id", "text_hash", "at", "x.*").filter(F.size("tokens") >= LEAST_TOKENS)
+    leaf = once(words(F.col("line")), lambda t: F.when(F.size(t) >= LEAST_TOKENS, F.xxhash64(F.size(t), fields(t))))
+    return lines.select("id", "text_hash", "at", "line", leaf.alias("leaf")).filter("leaf is not null")
 
 
 def _recurring(lines: DataFrame, least: int) -> DataFrame:
@@ -50,7 +50,8 @@ def without_recurring_lines(
     document. Other columns aren't read.
     """
     lines = _lines(docs, id_col, text_col)
-    shared = stored(lines.join(_recurring(lines, least_documents).select("leaf"), "leaf"))
+    shared = lines.join(_recurring(lines, least_documents).select("leaf"), "leaf")
+    shared = stored(shared.select("leaf", "id", "text_hash", "at", words(F.col("line")).alias("tokens")))
     counts = shared.select("leaf", F.posexplode("tokens").alias("place", "token")).groupBy("leaf", "place", "token").count()
     places = counts.groupBy("leaf", "place").agg(F.max_by("token", F.struct("count", "token")).alias("token"), F.max("count").alias("most"), F.sum("count").alias("all"))
     fixed = F.when(2 * F.col("most") > F.col("all"), F.col("token"))
