@@ -10,20 +10,17 @@ from zonescore.sources import exports
 from zonescore.sources.weights import stored_weights, weight_entries
 from tests.conftest import rows
 
-# Five made-up zones of one city, one declaration and one market row each.
+# Each zone has every signal at its lowest, half-way or highest, so scores follow from the weights 0.45, 0.35 and 0.2.
 DECLARATIONS = [
-    ("NCR", "Zone-A", "28.6139", "77.2090", "Metro Extension", "2025-01-15", "88"),
-    ("NCR", "Zone-B", "28.5355", "77.3910", "Sewage Upgrade", "2025-03-02", "67"),
-    ("NCR", "Zone-C", "28.4595", "77.0266", "Ring Road Expansion", "2025-02-08", "92"),
-    ("NCR", "Zone-D", "28.7041", "77.1025", "Land Use Change", "2025-04-11", "73"),
-    ("NCR", "Zone-E", "28.4089", "77.3178", "Drainage Modernization", "2025-01-27", "61"),
+    ("Northport", zone, "10.5", "20.5", "Bridge", "2024-05-06", impact)
+    for zone, impact in (("low", "20"), ("half", "40"), ("high", "60"), ("declared", "60"), ("cheap", "20"))
 ]
 MARKET = [
-    ("NCR", "Zone-A", "780", "9800", "8700", "3.2", "79", "920"),
-    ("NCR", "Zone-B", "560", "7600", "7100", "3.7", "72", "640"),
-    ("NCR", "Zone-C", "610", "8200", "7300", "3.9", "75", "710"),
-    ("NCR", "Zone-D", "900", "11200", "10300", "2.9", "68", "980"),
-    ("NCR", "Zone-E", "430", "6400", "5900", "4.1", "77", "590"),
+    ("Northport", "low", "100", "200", "200", "2", "40", "1000"),
+    ("Northport", "half", "300", "300", "200", "9", "60", "3000"),
+    ("Northport", "high", "500", "400", "200", "20", "80", "5000"),
+    ("Northport", "declared", "100", "200", "200", "2", "40", "1000"),
+    ("Northport", "cheap", "100", "200", "200", "10", "40", "1000"),
 ]
 DECL_DDL = ", ".join(f"{c} string" for c in exports.RAW_COLUMNS[exports.DECLARATIONS])
 MARKET_DDL = ", ".join(f"{c} string" for c in exports.RAW_COLUMNS[exports.MARKET])
@@ -39,34 +36,35 @@ def test_sample_scores_tiers_and_projections(spark):
     table = scoring.score_table(sample_features(spark)).orderBy(*scoring.score_order())
     got = [(r["zone"], r["growth_velocity_score"], r["hotspot_tier"], r["projection_24m"], r["projection_60m"]) for r in table.collect()]
     assert got == [
-        ("Zone-C", 74.70, "High-Growth", 86.65, 104.58),
-        ("Zone-A", 73.71, "High-Growth", 85.50, 103.19),
-        ("Zone-D", 38.26, "Emerging", 44.38, 53.56),
-        ("Zone-E", 29.93, "Monitor", 34.72, 41.90),
-        ("Zone-B", 28.50, "Monitor", 33.06, 39.90),
+        ("high", 100.0, "High-Growth", 116.0, 140.0),
+        ("half", 50.0, "Emerging", 58.0, 70.0),
+        ("declared", 45.0, "Emerging", 52.2, 63.0),
+        ("cheap", 20.0, "Monitor", 23.2, 28.0),
+        ("low", 0.0, "Monitor", 0.0, 0.0),
     ]
     assert table.columns == scoring.SCORE_COLUMNS
 
 
 def test_components_of_sample(spark):
     comps = {r["zone"]: r for r in rows(scoring.components(sample_features(spark)))}
-    assert comps["Zone-C"]["municipal_lead_norm"] == pytest.approx(1.0)
-    assert comps["Zone-A"]["demand_norm"] == pytest.approx(0.884943, abs=1e-6)
-    assert comps["Zone-B"]["undervaluation_norm"] == pytest.approx(0.597107, abs=1e-6)
+    parts = ["municipal_lead_norm", "demand_norm", "undervaluation_norm"]
+    assert [comps["half"][p] for p in parts] == pytest.approx([0.5, 0.5, 0.5])
+    assert [comps["declared"][p] for p in parts] == pytest.approx([1.0, 0.0, 0.0])
+    assert [comps["cheap"][p] for p in parts] == pytest.approx([0.0, 0.0, 1.0])
 
 
 def test_unit_feature_rows_score_within_bounds(spark):
     features = spark.createDataFrame(
         [
-            ("NCR", "A", 10.0, 100.0, 60.0, 300.0, 0.01, 0.0002),
-            ("NCR", "B", 50.0, 200.0, 70.0, 500.0, 0.03, 0.0004),
-            ("NCR", "C", 100.0, 300.0, 80.0, 800.0, 0.06, 0.0007),
+            ("X", "none", 3.0, 7.0, 20.0, 50.0, 0.0, 0.001),
+            ("X", "demand", 3.0, 9.0, 30.0, 90.0, 0.2, 0.001),
+            ("X", "all", 8.0, 9.0, 30.0, 90.0, 0.2, 0.002),
         ],
         "city string, zone string, municipal_lead_raw double, listing_density double, rental_absorption double, "
         "search_volume double, pricing_velocity double, undervaluation_raw double",
     ).withColumns({"lat": F.lit(1.0), "lon": F.lit(2.0)})
     got = sorted(r["growth_velocity_score"] for r in scoring.growth_scores(features).collect())
-    assert got == [0.0, 44.10, 100.0]
+    assert got == [0.0, 35.0, 100.0]
 
 
 def test_constant_signals_and_single_row_score_zero(spark):

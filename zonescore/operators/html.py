@@ -1,8 +1,8 @@
 """Lenient HTML reading for landed pages, run inside Spark tasks.
 
 Each page is parsed once, in the Python worker of the task that holds it,
-with the standard library's tolerant ``html.parser``: tags that are never
-closed stay open, stray end tags are ignored, entities are decoded, and
+with the standard library's tolerant ``html.parser``: end tags that a page may
+leave out are implied, stray ones are ignored, entities are decoded, and
 comments, scripts and styles contribute no text. An element's text is all
 of its descendant text joined with spaces, with white space collapsed.
 
@@ -36,6 +36,20 @@ NO_TEXT_TAGS = {"script", "style", "template"}
 # Nearest ancestors that make up a listing card around a link.
 CARD_TAGS = {"article", "li", "div", "section"}
 
+_CELLS, _SECTIONS = {"td", "th"}, {"thead", "tbody", "tfoot"}
+# A start tag ends open elements of these kinds, looking no further up than the given ones.
+IMPLIED_ENDS = {
+    "td": (_CELLS, {"table", "tr"}),
+    "th": (_CELLS, {"table", "tr"}),
+    "tr": (_CELLS | {"tr"}, {"table"}),
+    **{tag: (_CELLS | _SECTIONS | {"tr"}, {"table"}) for tag in _SECTIONS},
+    "li": ({"li"}, {"ul", "ol", "menu", "table"}),
+    "dt": ({"dt", "dd"}, {"dl", "table"}),
+    "dd": ({"dt", "dd"}, {"dl", "table"}),
+    "option": ({"option"}, {"select"}),
+    "p": ({"p"}, {"table", "td", "th", "li", "dd", "button", "div", "section", "article"}),
+}
+
 _WS = re.compile(r"\s+")
 
 
@@ -54,8 +68,22 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
+        self.in_text = False
+
+    def end_implied(self, tag):
+        closed, limits = IMPLIED_ENDS.get(tag, ((), ()))
+        outermost = None
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i].tag in closed:
+                outermost = i
+            elif self.stack[i].tag in limits:
+                break
+        if outermost is not None:
+            del self.stack[outermost:]
 
     def handle_starttag(self, tag, attrs):
+        self.in_text = False
+        self.end_implied(tag)
         values: dict[str, str] = {}
         for key, value in attrs:
             values[key] = "" if value is None else value
@@ -70,14 +98,25 @@ class _TreeBuilder(HTMLParser):
             self.stack.pop()
 
     def handle_endtag(self, tag):
+        self.in_text = False
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 del self.stack[i:]
                 return
 
     def handle_data(self, data):
-        if self.stack[-1].tag not in NO_TEXT_TAGS:
-            self.stack[-1].children.append(data)
+        if self.stack[-1].tag in NO_TEXT_TAGS:
+            return
+        children = self.stack[-1].children
+        if self.in_text:
+            # The parser hands over text around a bare "<" in pieces.
+            children[-1] += data
+        else:
+            children.append(data)
+        self.in_text = True
+
+    def handle_comment(self, data):
+        self.in_text = False
 
 
 def parse(html: str) -> Node:
@@ -133,29 +172,36 @@ def _qualifies(href: str, profile: str, host: str) -> bool:
     return href.startswith("/") or host in href
 
 
+def _card_around(link: Node) -> Node:
+    """The nearest element around a link that can be a card, else the one that holds the link."""
+    element = link.parent
+    while element.parent is not None and element.tag not in CARD_TAGS:
+        element = element.parent
+    return element if element.tag in CARD_TAGS else link.parent
+
+
 def cards(root: Node, profile: str, prefix: int, heading_tags: set[str], host: str) -> list[dict]:
-    """Listing cards around qualifying links, de-duplicated by text prefix within the page."""
-    seen: set[str] = set()
+    """Listing cards around qualifying links; of cards that begin with the same text, the first."""
+    links = (n for n in iter_nodes(root) if n.tag == "a" and _qualifies(n.attrs.get("href", ""), profile, host))
+    # Each element once, however many links it holds.
+    elements = {id(element): element for element in map(_card_around, links)}
+    by_start: dict[str, tuple[Node, str]] = {}
+    for element in elements.values():
+        text = text_of(element)
+        by_start.setdefault(text[:prefix], (element, text))
+    by_start.pop("", None)
     out = []
-    for anchor in iter_nodes(root):
-        if anchor.tag != "a" or "href" not in anchor.attrs:
-            continue
-        if not _qualifies(anchor.attrs["href"], profile, host):
-            continue
-        container = anchor.parent
-        while container is not None and container.tag not in CARD_TAGS:
-            container = container.parent
-        if container is None:
-            container = anchor.parent
-        text = text_of(container)
-        marker = text[:prefix]
-        if not marker or marker in seen:
-            continue
-        seen.add(marker)
-        descendants = list(iter_nodes(container))
-        headings = [t for t in (text_of(n) for n in descendants if n.tag in heading_tags) if t]
-        links = [text_of(n) for n in descendants if n.tag == "a"]
-        out.append({"card_no": len(out), "text": text, "headings": headings, "link_texts": links})
+    for card_no, (element, text) in enumerate(by_start.values()):
+        inside = list(iter_nodes(element))
+        headings = [text_of(n) for n in inside if n.tag in heading_tags]
+        out.append(
+            {
+                "card_no": card_no,
+                "text": text,
+                "headings": [h for h in headings if h],
+                "link_texts": [text_of(n) for n in inside if n.tag == "a"],
+            }
+        )
     return out
 
 

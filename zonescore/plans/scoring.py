@@ -317,13 +317,17 @@ def tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per zone: listings, score spread, high-growth count and rank within its city."""
+    """Per zone: listings, score spread, high-growth count and rank within its city.
+
+    Means come from whole hundredths, so zones with equal means tie exactly.
+    """
+    hundredths = F.sum(F.round(F.col("growth_velocity_score") * 100).cast("long"))
     per_zone = (
         zone_scores(spark, tables_dir)
         .groupBy("city", "zone")
         .agg(
             F.count(F.lit(1)).alias("listings"),
-            F.avg("growth_velocity_score").alias("mean_score"),
+            F.try_divide(hundredths, 100 * F.count("growth_velocity_score")).alias("mean_score"),
             F.min("growth_velocity_score").alias("min_score"),
             F.max("growth_velocity_score").alias("max_score"),
             F.count(F.when(F.col("hotspot_tier") == "High-Growth", 1)).alias("high_growth"),

@@ -26,13 +26,14 @@ def filesystem(spark: SparkSession, location: str):
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def csv_writer(writer):
-    """CSV with a header that keeps padded text exactly as it is."""
-    return (
-        writer.option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
+#: A header, and text that comes back as it was: padded, quoted or with line breaks.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def new_version_name() -> str:
@@ -75,7 +76,7 @@ def publish(
     target = f"{location.rstrip('/')}/{version or new_version_name()}"
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        csv_writer(writer).csv(target)
+        writer.options(**CSV_OPTIONS).csv(target)
     else:
         writer.format(fmt).save(target)
     return target
@@ -94,5 +95,5 @@ def read_latest(
         return None
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
+        return reader.options(**CSV_OPTIONS).csv(path)
     return reader.format(fmt).load(path)

@@ -21,14 +21,12 @@ from zonescore.streaming.state import PAGE_SET_SCHEMA, PAGE_STATE_SCHEMA, merge_
 BATCH_DIR = "batch_id"
 
 
-def read_table_stream(spark: SparkSession, folder: str, file_name: str, schema: StructType, files_per_batch: int = 1):
-    """A stream over the parquet files named ``file_name`` in ``folder``, as they land."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_name)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def read_table_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000):
+    """A stream over the parquet files at ``path`` as they land.
+
+    ``path`` may name single files, or folders of part files, with wildcards.
+    """
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def batch_version(batch_id: int) -> str:

@@ -18,9 +18,9 @@ from zonescore.streaming import jobs
 
 
 def _stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """Every parquet file of ``table`` in the folder, one file per micro-batch, as files land."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}*.parquet").schema
-    return jobs.read_table_stream(spark, tables_dir, f"{table}*.parquet", schema)
+    """Every parquet file of ``table``, be it a single file or a folder of part files, as files land."""
+    path = f"{tables_dir.rstrip('/')}/{table}*.parquet"
+    return jobs.read_table_stream(spark, path, spark.read.parquet(path).schema)
 
 
 def stream_validate_market(spark: SparkSession, tables_dir: str) -> DataFrame:
