@@ -9,8 +9,6 @@ third of all documents doesn't fill one part.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -99,7 +97,3 @@ def cogrouped(docs: DataFrame, found: DataFrame, parts: int, use, result: str) -
     """
     left = docs.select("id", "text", part_of(F.col("id"), parts).alias("part")).groupBy("part")
     return left.cogroup(found.groupBy("part")).applyInArrow(use, result)
-
-
-def one_table(batches: Iterator[pa.RecordBatch], names: list[str], types: list[pa.DataType]) -> pa.Table:
-    return pa.Table.from_batches(list(batches), schema=pa.schema(list(zip(names, types))))

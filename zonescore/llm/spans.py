@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,5 +59,3 @@ def written(spans: Column) -> Column:
 
 def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
-
-
