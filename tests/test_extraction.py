@@ -54,6 +54,13 @@ def test_portal_b_card(spark):
     assert count["listing_density"] == 412.0
 
 
+def test_links_to_a_portals_own_host(spark):
+    page = [(1, "u1", 200, WHEN, CARD_B.replace("/listing", "https://homes.example/listing"))]
+    tables = spark.createDataFrame([(pages.PORTAL_B, "u1", "Pune")], MANIFEST_DDL), spark.createDataFrame(page, PAGES_DDL)
+    count = lambda **hosts: len(pages.parsed_pages(*tables, pages.PORTAL_KINDS, **hosts).first()["cards"])
+    assert count() == 0 and count(hosts={pages.PORTAL_B: "homes.example"}) == 1
+
+
 def test_card_discovery_rules(spark):
     html = """<html><body><p>1,234 results</p>
     <nav><a href="/help">Help</a></nav>

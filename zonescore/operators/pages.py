@@ -118,10 +118,10 @@ TABLE_LON = 77.20
 CARD_KEY = ["fetch_id", "source_kind", "default_city", "card_no"]
 
 
-def _parse_profiles() -> dict[str, dict]:
+def _parse_profiles(hosts: dict[str, str]) -> dict[str, dict]:
     specs: dict[str, dict] = {kind: {"tables": True} for kind in TABLE_KINDS}
     for kind, p in PORTAL_PROFILES.items():
-        specs[kind] = {k: p[k] for k in ("profile", "prefix", "headings", "host")}
+        specs[kind] = {k: p[k] for k in ("profile", "prefix", "headings")} | {"host": hosts.get(kind, p["host"])}
     return specs
 
 
@@ -141,12 +141,15 @@ def tag_sources(manifest: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def parsed_pages(manifest: DataFrame, pages: DataFrame, kinds: list[str]) -> DataFrame:
+def parsed_pages(
+    manifest: DataFrame, pages: DataFrame, kinds: list[str], hosts: dict[str, str] | None = None
+) -> DataFrame:
     """One parse per (fetch, kind): page text, tables and cards, with the listing's cities.
 
     The manifest is reduced to one row per (url, kind) carrying its distinct
     default cities, so a page listed for two cities is parsed once and
-    fanned out after parsing.
+    fanned out after parsing. ``hosts`` names a portal kind's own host, whose
+    absolute links count as listings.
     """
     listings = (
         manifest.filter(F.col("source_kind").isin(kinds))
@@ -158,7 +161,7 @@ def parsed_pages(manifest: DataFrame, pages: DataFrame, kinds: list[str]) -> Dat
         "fetch_id bigint, url string, source_kind string, default_cities array<string>, " + PARSED_DDL
     )
     return tagged.select("fetch_id", "url", "source_kind", "default_cities", "html").mapInArrow(
-        parse_batches(_parse_profiles()), schema
+        parse_batches(_parse_profiles(hosts or {})), schema
     )
 
 
