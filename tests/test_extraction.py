@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from zonescore.operators import documents, pages
+from zonescore.operators import documents, fetches, pages
 from zonescore.plans.extraction import extracted_market
 from tests.conftest import rows
 
@@ -110,10 +110,36 @@ def test_table_market_keyword_clash(spark):
 
 def test_failed_and_unlisted_pages_are_skipped(spark):
     page_rows = [(1, "u1", 500, WHEN, CARD_A), (2, "u2", 200, WHEN, CARD_A), (3, "u1", 200, WHEN, None)]
-    p = parsed(spark, page_rows, [(pages.PORTAL_A, "u1", "Delhi NCR"), (pages.PORTAL_A, "u1", "Pune")])
-    assert extracted_market(p).count() == 0
-    twice = parsed(spark, [(4, "u1", 200, WHEN, CARD_A)], [(pages.PORTAL_A, "u1", "Delhi NCR"), (pages.PORTAL_A, "u1", "Pune"), (pages.PORTAL_A, "u1", "Pune")])
-    assert sorted(r["city"] for r in rows(extracted_market(twice))) == ["Delhi NCR", "Pune"]
+    listed = [(pages.PORTAL_A, "u1", "Delhi NCR"), (pages.PORTAL_A, "u1", "Pune"), (pages.PORTAL_A, "u1", "Pune")]
+    manifest = spark.createDataFrame(listed, MANIFEST_DDL)
+    market = lambda landed: extracted_market(manifest, spark.createDataFrame(landed, PAGES_DDL))
+    assert market(page_rows).count() == 0
+    assert sorted(r["city"] for r in rows(market([(4, "u1", 200, WHEN, CARD_A)]))) == ["Delhi NCR", "Pune"]
+
+
+def test_undated_declarations_take_the_day_of_their_fetch(spark):
+    html = "<table><tr><th>Ward</th><th>Work</th></tr><tr><td>Ward 3</td><td>Bridge</td></tr></table>"
+    late = dt.datetime(2025, 6, 30, 23, 59, 59, tzinfo=dt.timezone.utc)
+    p = parsed(spark, [(1, "t1", 200, late, html)], [(pages.MUNICIPAL_TABLES, "t1", "Pune")])
+    assert [r["announced_date"] for r in rows(pages.table_declarations(pages.table_rows(p)))] == ["2025-06-30"]
+
+
+def test_a_page_with_no_results_has_density_one(spark):
+    page = [(1, "u1", 200, WHEN, "<p>0 results</p>")]
+    (count,) = rows(pages.page_result_count(parsed(spark, page, [(pages.PORTAL_A, "u1", "Pune")])))
+    assert (count["result_count"], count["listing_density"], count["search_volume"]) == (0.0, 1.0, 0.0)
+
+
+def test_fetch_health_counts_unlisted_urls_apart(spark):
+    manifest = spark.createDataFrame(
+        [(pages.PORTAL_A, "u1", "Pune"), (pages.PORTAL_A, "u2", "Pune"), (pages.DOCUMENTS, "d1", "Pune")], MANIFEST_DDL
+    )
+    landed = spark.createDataFrame(
+        [(1, "u1", 200, WHEN, ""), (2, "u1", 404, WHEN, None), (3, "d1", 200, WHEN, "x"), (4, "else", 500, WHEN, None)],
+        PAGES_DDL,
+    )
+    health = {r["source_kind"]: list(r.values())[1:] for r in rows(fetches.fetch_health(manifest, landed))}
+    assert health == {pages.PORTAL_A: [2, 1, 1, 2, 1, 1], None: [0, 1, 0, 1, 1, 0]}
 
 
 DOC_TEXT = "Works bulletin of 3/11/2024\nThe metro reaches its new depot (latitude: 18.52, longitude: 73.85)."

@@ -46,13 +46,12 @@ def test_stream_pages_equal_union_market(spark, odd):
 def test_upsert_market_keeps_rows_of_latest_fetch_only(spark, odd):
     merged = incremental.upsert_ingested_market(spark, odd)
     latest = extraction.latest_fetches(spark, odd).filter("fetch_id IS NOT NULL").select("fetch_id")
-    from zonescore.operators import pages
     from zonescore.plans import inputs
 
     landed = inputs.landed_pages(spark, odd).join(latest, "fetch_id", "left_semi")
-    expected = extraction.extracted_market(
-        pages.parsed_pages(inputs.manifest(spark, odd), landed, extraction.ALL_PAGE_KINDS)
-    ).select(*incremental.MARKET_STATE_COLUMNS)
+    expected = extraction.extracted_market(inputs.manifest(spark, odd), landed).select(
+        *incremental.MARKET_STATE_COLUMNS
+    )
     same(merged, expected)
     same(incremental.upsert_ingested_market(spark, odd), expected)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from zonescore.operators.scoring import SCORE_COLUMNS
 from zonescore.plans import scoring
-from zonescore.sources.scores import SCORE_SCHEMA, read_scores, write_scores
+from zonescore.sources.scores import read_scores, score_schema, write_scores
 from zonescore.streaming import queries as streams
 
 
@@ -23,7 +23,7 @@ def test_streams_read_tables_in_part_files(spark, scratch):
 def test_scores_keep_line_breaks_quotes_and_backslashes(spark, scratch):
     names = ['a\nb', 'say "x"', "back\\", '\\"', " padded ", "a,b", "c\r\nd"]
     values = [tuple(n if c in ("city", "zone") else "Monitor" if c == "hotspot_tier" else 1.5 for c in SCORE_COLUMNS) for n in names]
-    write_scores(spark.createDataFrame(values, SCORE_SCHEMA), scratch)
+    write_scores(spark.createDataFrame(values, score_schema()), scratch)
     assert sorted(map(tuple, read_scores(spark, scratch).collect())) == sorted(values)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonescore.operators.pages import DOCUMENTS
+from zonescore.session import staged
 
 
 def _successful() -> F.Column:
@@ -40,7 +41,7 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
 def fetch_health(manifest: DataFrame, pages: DataFrame) -> DataFrame:
     """Per page source kind: listed, fetched and never-fetched URLs, fetches, failures and empties.
 
-    A last row with a null kind covers fetches of URLs that no page kind lists.
+    A last row with a null kind covers fetches of URLs that the manifest does not list at all.
     """
     stats = url_fetch_stats(pages).drop("latest")
     listed = manifest.filter(F.col("source_kind") != DOCUMENTS).select("source_kind", "url").distinct()
@@ -56,9 +57,9 @@ def fetch_health(manifest: DataFrame, pages: DataFrame) -> DataFrame:
         )
     )
     unlisted = (
-        stats.join(listed.select("url").distinct(), "url", "left_anti")
+        stats.join(manifest.select("url").distinct(), "url", "left_anti")
         .agg(
-            F.count(F.lit(1)).alias("listed_urls"),
+            F.lit(0).alias("listed_urls"),
             F.count(F.lit(1)).alias("fetched_urls"),
             F.coalesce(F.sum("fetches"), F.lit(0)).alias("fetches"),
             F.coalesce(F.sum("failed"), F.lit(0)).alias("failed"),
@@ -71,8 +72,53 @@ def fetch_health(manifest: DataFrame, pages: DataFrame) -> DataFrame:
         "source_kind",
         F.col("listed_urls").cast("bigint").alias("listed_urls"),
         F.col("fetched_urls").cast("bigint").alias("fetched_urls"),
-        (F.col("listed_urls") - F.col("fetched_urls")).cast("bigint").alias("never_fetched"),
+        F.greatest(F.col("listed_urls") - F.col("fetched_urls"), F.lit(0)).cast("bigint").alias("never_fetched"),
         F.col("fetches").cast("bigint").alias("fetches"),
         F.col("failed").cast("bigint").alias("failed"),
         F.col("empty").cast("bigint").alias("empty"),
     )
+
+
+def source_yield(manifest: DataFrame, landed: DataFrame, extracted: DataFrame, documents: DataFrame) -> DataFrame:
+    """Per listed page source: what its latest fetch produced, and the most that any other fetch did.
+
+    ``extracted`` has one row per market row or declaration (``is_market``) with
+    its source_kind and fetch_id; ``documents`` one row per document source with
+    its latest_at and declarations.
+    """
+    keys = ["source_kind", "url"]
+    listed = manifest.select(*keys).distinct()
+    produced = extracted.groupBy("source_kind", "fetch_id").agg(
+        F.count(F.when(F.col("is_market"), 1)).alias("market_rows"),
+        F.count(F.when(~F.col("is_market"), 1)).alias("declarations"),
+    )
+    fetches = staged(
+        landed.select("url", "fetch_id", "fetched_at", "status")
+        .join(listed.filter(F.col("source_kind") != DOCUMENTS), "url")
+        .join(produced, ["source_kind", "fetch_id"], "left")
+        .na.fill(0, ["market_rows", "declarations"])
+    )
+    latest = fetches.groupBy(*keys).agg(
+        F.max(F.struct("fetched_at", "fetch_id", "status", "market_rows", "declarations")).alias("latest")
+    )
+    others = (
+        fetches.join(latest, keys)
+        .filter(F.col("fetch_id") != F.col("latest.fetch_id"))
+        .groupBy(*keys)
+        .agg(F.max(fetches["market_rows"] + fetches["declarations"]).alias("best_before"))
+    )
+    pages = latest.join(others, keys, "left").select(
+        *keys,
+        F.col("latest.fetched_at").alias("latest_at"),
+        F.col("latest.status").alias("status"),
+        F.col("latest.market_rows").alias("market_rows"),
+        F.col("latest.declarations").alias("declarations"),
+        "best_before",
+    )
+    counted = pages.unionByName(documents.withColumn("source_kind", F.lit(DOCUMENTS)), allowMissingColumns=True)
+    filled = listed.join(counted, keys, "left").na.fill(0, ["market_rows", "declarations"])
+    nothing = F.col("market_rows") + F.col("declarations") == 0
+    return filled.select(
+        *keys, "latest_at", "status", "market_rows", "declarations", "best_before",
+        (nothing & (F.coalesce("best_before", F.lit(0)) > 0)).alias("stopped"),
+    )

@@ -8,6 +8,7 @@ regular expressions for prices, areas, statuses and localities.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -156,11 +157,12 @@ def parsed_pages(
         .groupBy("url", "source_kind")
         .agg(F.array_sort(F.collect_set("default_city")).alias("default_cities"))
     )
-    tagged = _fetched(pages).select("fetch_id", "url", "html").join(listings, "url")
+    tagged = _fetched(pages).select("fetch_id", "url", "fetched_at", "html").join(listings, "url")
     schema = T._parse_datatype_string(
-        "fetch_id bigint, url string, source_kind string, default_cities array<string>, " + PARSED_DDL
+        "fetch_id bigint, url string, fetched_at timestamp, source_kind string, default_cities array<string>, "
+        + PARSED_DDL
     )
-    return tagged.select("fetch_id", "url", "source_kind", "default_cities", "html").mapInArrow(
+    return tagged.select("fetch_id", "url", "fetched_at", "source_kind", "default_cities", "html").mapInArrow(
         parse_batches(_parse_profiles(hosts or {})), schema
     )
 
@@ -169,23 +171,26 @@ def parsed_pages(
 
 
 def table_rows(parsed: DataFrame) -> DataFrame:
-    """Table pages exploded into (table_no, row_no, headers, cells) rows."""
+    """Table pages exploded into (table_no, row_no, headers, cells) rows, with their page's fetch time."""
     pages = parsed.filter(F.col("source_kind").isin(TABLE_KINDS)).select(
-        "fetch_id", "url", "source_kind", F.explode("default_cities").alias("default_city"), "tables"
+        "fetch_id", "url", "fetched_at", "source_kind", F.explode("default_cities").alias("default_city"), "tables"
+    )
+    tables = pages.select(
+        "fetch_id", "url", "fetched_at", "source_kind", "default_city", F.explode("tables").alias("t")
     )
-    tables = pages.select("fetch_id", "url", "source_kind", "default_city", F.explode("tables").alias("t"))
     rows = tables.select(
         "fetch_id",
         "source_kind",
         "default_city",
         "url",
+        "fetched_at",
         F.col("t.table_no").alias("table_no"),
         F.col("t.headers").alias("headers"),
         F.posexplode("t.rows").alias("row_no", "cells"),
     )
     return rows.select(
         "fetch_id", "source_kind", "default_city", "url", "table_no",
-        F.col("row_no").cast("int").alias("row_no"), "headers", "cells",
+        F.col("row_no").cast("int").alias("row_no"), "headers", "cells", "fetched_at",
     )
 
 
@@ -246,9 +251,18 @@ def _city(rows_default: Column) -> Column:
     return F.coalesce(nonblank(header_value(FIELD_KEYWORDS["city"])), rows_default)
 
 
-def table_declarations(rows: DataFrame, as_of: Column | None = None) -> DataFrame:
-    """Declarations from municipal works tables; undated rows take ``as_of`` (default today)."""
-    as_of = as_of if as_of is not None else F.current_date()
+def utc_date(at: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86400).cast("int"))
+
+
+def table_declarations(rows: DataFrame, as_of: Column | None = None, carry: Sequence[str] = ()) -> DataFrame:
+    """Declarations from municipal works tables.
+
+    Undated rows take ``as_of``, by default the UTC date their page was
+    fetched. ``carry`` names columns of ``rows`` to append.
+    """
+    as_of = as_of if as_of is not None else utc_date(F.col("fetched_at"))
     joined = F.lower(F.array_join(F.col("cells"), " "))
     mentions = reduce(lambda a, b: a | b, [joined.contains(k) for k in DECLARATION_ZONE_KEYWORDS])
     rows = rows.filter((F.col("source_kind") == MUNICIPAL_TABLES) & (F.size("cells") >= 2) & mentions)
@@ -268,11 +282,12 @@ def table_declarations(rows: DataFrame, as_of: Column | None = None) -> DataFram
             loose_number(header_value(FIELD_KEYWORDS["impact"])), loose_number(last_cell), F.lit(TABLE_IMPACT)
         ).alias("infra_impact_score"),
         F.col("url").alias("source_url"),
+        *carry,
     )
 
 
-def table_market(rows: DataFrame) -> DataFrame:
-    """Market rows from locality market tables."""
+def table_market(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Market rows from locality market tables; ``carry`` names columns of ``rows`` to append."""
     rows = rows.filter((F.col("source_kind") == LISTING_TABLES) & (F.size("cells") >= 3))
     zone = F.coalesce(nonblank(header_value(FIELD_KEYWORDS["zone"])), F.get(F.col("cells"), 0))
     price = F.coalesce(loose_number(header_value(FIELD_KEYWORDS["price"])), F.lit(0.0))
@@ -290,6 +305,7 @@ def table_market(rows: DataFrame) -> DataFrame:
         number("absorption", F.lit(0.0)).alias("rental_absorption"),
         number("search", F.lit(0.0)).alias("search_volume"),
         F.col("url").alias("source_url"),
+        *carry,
     )
     return out.filter(F.col("zone").isNotNull() & (F.col("zone") != ""))
 
@@ -314,12 +330,13 @@ def _portal_pages(parsed: DataFrame) -> DataFrame:
     carry it without a join back to their page.
     """
     pages = parsed.filter(F.col("source_kind").isin(PORTAL_KINDS)).select(
-        "fetch_id", "source_kind", F.explode("default_cities").alias("default_city"), "url", "page_text", "cards"
+        "fetch_id", "source_kind", F.explode("default_cities").alias("default_city"), "url", "fetched_at",
+        "page_text", "cards",
     )
     count = _by_profile(F.col("source_kind"), lambda p: _count(F.col("page_text"), p["count_patterns"]))
     return pages.withColumn("result_count", count).withColumns(
         {
-            "listing_density": F.coalesce(F.col("result_count"), F.lit(1.0)),
+            "listing_density": F.when(F.col("result_count") > 0, F.col("result_count")).otherwise(F.lit(1.0)),
             "search_volume": F.coalesce(F.col("result_count"), F.lit(0.0)),
         }
     )
@@ -336,11 +353,11 @@ def cards_with_page_counts(parsed: DataFrame) -> DataFrame:
     """Cards of portal pages, each carrying its page's listing density and search volume."""
     pages = _portal_pages(parsed)
     cards = pages.select(
-        "fetch_id", "source_kind", "default_city", "url", "listing_density", "search_volume",
+        "fetch_id", "source_kind", "default_city", "url", "fetched_at", "listing_density", "search_volume",
         F.explode("cards").alias("c"),
     )
     return cards.select(
-        "fetch_id", "source_kind", "default_city", "url", "listing_density", "search_volume",
+        "fetch_id", "source_kind", "default_city", "url", "fetched_at", "listing_density", "search_volume",
         F.col("c.card_no").alias("card_no"),
         F.col("c.text").alias("text"),
         F.col("c.headings").alias("headings"),
@@ -494,9 +511,9 @@ LISTING_SCHEMA = T.StructType(
 )
 
 
-def portal_listings(parsed: DataFrame, kind: str | None = None) -> DataFrame:
-    """Listing rows of kept cards, with their page's result count; one or both portals."""
-    if kind is not None:
-        parsed = parsed.filter(F.col("source_kind") == kind)
+def portal_listings(parsed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Listing rows of kept cards, with their page's result count; ``carry`` names card columns to append."""
     fields = card_fields(cards_with_page_counts(parsed)).filter(F.col("kept"))
-    return fields.select(*[F.col("url").alias(c) if c == "source_url" else F.col(c) for c in LISTING_COLUMNS])
+    return fields.select(
+        *[F.col("url").alias(c) if c == "source_url" else F.col(c) for c in LISTING_COLUMNS], *carry
+    )

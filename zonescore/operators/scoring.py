@@ -7,6 +7,8 @@ no window ever gathers the table into one partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ DEMAND_BLEND = [
 HORIZONS = (24, 36, 48, 60)
 GROWTH_OVER_60_MONTHS = 0.40
 
-SCORE_COLUMNS = [
+_SCORED = [
     "city",
     "zone",
     "lat",
@@ -52,9 +54,16 @@ SCORE_COLUMNS = [
     "w_undervaluation",
     "growth_velocity_score",
     "hotspot_tier",
-    *[f"projection_{m}m" for m in HORIZONS],
 ]
 
+
+def score_columns(horizons: Sequence[int] = HORIZONS) -> list[str]:
+    """The score table's columns, with one projection per horizon in months."""
+    return [*_SCORED, *[f"projection_{m}m" for m in horizons]]
+
+
+SCORE_COLUMNS = score_columns()
+
 WEIGHT_COLUMNS = ["w_municipal", "w_demand", "w_undervaluation"]
 
 
@@ -123,8 +132,8 @@ def projection(score: Column, months: int) -> Column:
     return round2(score * F.lit(factor))
 
 
-def projections(score: Column) -> dict[str, Column]:
-    return {f"projection_{m}m": projection(score, m) for m in HORIZONS}
+def projections(score: Column, horizons: Sequence[int] = HORIZONS) -> dict[str, Column]:
+    return {f"projection_{m}m": projection(score, m) for m in horizons}
 
 
 def resolve_weights(cities: DataFrame, weights: DataFrame | None) -> DataFrame:
@@ -188,16 +197,20 @@ def growth_scores(features: DataFrame, weights: DataFrame | None = None) -> Data
     )
 
 
-def score_table(features: DataFrame, weights: DataFrame | None = None) -> DataFrame:
-    """The 19-column score table: score, tier and projections per feature row."""
+def score_table(
+    features: DataFrame, weights: DataFrame | None = None, horizons: Sequence[int] = HORIZONS
+) -> DataFrame:
+    """The score table: score, tier and one projection per horizon for every feature row."""
     scored = growth_scores(features, weights)
     score = F.col("growth_velocity_score")
-    return scored.withColumn("hotspot_tier", hotspot_tier(score)).withColumns(projections(score)).select(
-        *SCORE_COLUMNS
-    )
+    tiered = scored.withColumn("hotspot_tier", hotspot_tier(score))
+    return tiered.withColumns(projections(score, horizons)).select(*score_columns(horizons))
 
 
 def score_order(score_col: str = "growth_velocity_score") -> list[Column]:
-    """City ascending, score descending, then every other column ascending."""
-    rest = [c for c in SCORE_COLUMNS if c not in ("city", "zone", score_col)]
+    """City ascending, score descending, then every other column ascending.
+
+    Projections follow from the score, so they break no tie.
+    """
+    rest = [c for c in _SCORED if c not in ("city", "zone", score_col)]
     return [F.asc("city"), F.desc(score_col), F.asc("zone"), *[F.asc(c) for c in rest]]

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonescore.operators import documents, fetches, pages
 from zonescore.operators.pages import CARD_KEY
 from zonescore.plans import inputs
-from zonescore.session import checkpoint_dir
-
-ALL_PAGE_KINDS = pages.TABLE_KINDS + pages.PORTAL_KINDS
 
 
 def _parsed(spark: SparkSession, tables_dir: str, kinds: list[str]) -> DataFrame:
@@ -52,7 +51,7 @@ def latest_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Table pages exploded into rows with header and cell texts."""
-    return _rows(spark, tables_dir)
+    return _rows(spark, tables_dir).drop("fetched_at")
 
 
 def map_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,32 +183,40 @@ def document_declarations(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- unions
 
 
-def extracted_declarations(parsed: DataFrame, assembled: DataFrame) -> DataFrame:
+def extracted_declarations(manifest: DataFrame, landed: DataFrame, assembled: DataFrame) -> DataFrame:
     """Table-derived and document-derived declarations, repeats kept."""
+    parsed = pages.parsed_pages(manifest, landed, [pages.MUNICIPAL_TABLES])
     return pages.table_declarations(pages.table_rows(parsed)).unionByName(
         documents.document_declarations(assembled)
     )
 
 
-def extracted_market(parsed: DataFrame) -> DataFrame:
-    """Table market rows and both portals' listing rows by column name; absent columns null."""
-    return pages.table_market(pages.table_rows(parsed)).unionByName(
-        pages.portal_listings(parsed), allowMissingColumns=True
-    ).select(*pages.LISTING_COLUMNS)
+def extracted_market(
+    manifest: DataFrame,
+    landed: DataFrame,
+    carry: Sequence[str] = (),
+    hosts: dict[str, str] | None = None,
+) -> DataFrame:
+    """Table market rows and both portals' listing rows by column name; absent columns null.
 
-
-def parse_once(spark: SparkSession, manifest: DataFrame, landed: DataFrame) -> DataFrame:
-    """All landed pages parsed once and checkpointed, for jobs with several consumers."""
-    checkpoint_dir(spark)
-    return pages.parsed_pages(manifest, landed, ALL_PAGE_KINDS).checkpoint(eager=True)
+    Each branch parses the pages of its own kinds, so every page is parsed
+    once. ``carry`` names page columns (fetch_id, source_kind, fetched_at) to
+    append; ``hosts`` gives a portal kind's own host name.
+    """
+    tables = pages.table_rows(pages.parsed_pages(manifest, landed, [pages.LISTING_TABLES]))
+    portals = pages.parsed_pages(manifest, landed, pages.PORTAL_KINDS, hosts)
+    return pages.table_market(tables, carry).unionByName(
+        pages.portal_listings(portals, carry), allowMissingColumns=True
+    ).select(*pages.LISTING_COLUMNS, *carry)
 
 
 def union_declarations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declarations from HTML tables and from documents in one table."""
-    return extracted_declarations(_parsed(spark, tables_dir, [pages.MUNICIPAL_TABLES]), _documents(spark, tables_dir))
+    return extracted_declarations(
+        inputs.manifest(spark, tables_dir), inputs.landed_pages(spark, tables_dir), _documents(spark, tables_dir)
+    )
 
 
 def union_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Market rows from tables and listing rows from both portals in one table."""
-    parsed = parse_once(spark, inputs.manifest(spark, tables_dir), inputs.landed_pages(spark, tables_dir))
-    return extracted_market(parsed)
+    return extracted_market(inputs.manifest(spark, tables_dir), inputs.landed_pages(spark, tables_dir))

@@ -8,17 +8,19 @@ without losing or repeating a batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonescore.operators import pages, profiles
 from zonescore.plans import inputs
-from zonescore.plans.extraction import ALL_PAGE_KINDS, extracted_market
+from zonescore.plans.extraction import extracted_market
 from zonescore.session import workspace
 from zonescore.sources import exports
-from zonescore.sources.store import publish, read_latest
-from zonescore.streaming.jobs import batch_version, write_batch
+from zonescore.sources.store import filesystem, publish, read_latest
+from zonescore.streaming.jobs import BATCH_DIR, batch_version, write_batch
 
 PROFILE_KEYS = ["city", "zone"]
 PROFILE_SUMS_SCHEMA = profiles.PROFILE_SUMS_SCHEMA
@@ -39,10 +41,29 @@ MARKET_STATE_SCHEMA = T.StructType(
 )
 
 
-def in_batches(df: DataFrame, key: Column, batches: int) -> list[DataFrame]:
-    """Split ``df`` into ``batches`` disjoint parts by a hash of ``key``; together they are all of it."""
-    bucket = F.pmod(F.xxhash64(key), F.lit(batches))
-    return [df.filter(bucket == i) for i in range(batches)]
+PROCESSED_FETCH_SCHEMA = "fetch_id bigint"
+MERGED_FILE_SCHEMA = "file string"
+
+
+def finished_batches(spark: SparkSession, record: str) -> list[int]:
+    """Numbers of the batches that ``record`` holds complete, in order."""
+    path, fs = filesystem(spark, record)
+    if not fs.exists(path):
+        return []
+    child = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    return sorted(
+        int(name.split("=")[1])
+        for name in names
+        if name.startswith(f"{BATCH_DIR}=") and fs.exists(child(path, f"{name}/_SUCCESS"))
+    )
+
+
+def read_record(spark: SparkSession, record: str, batches: list[int], schema: str) -> DataFrame:
+    """What the given batches of ``record`` hold."""
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{record}/{BATCH_DIR}={b}" for b in batches])
 
 
 # ---------------------------------------------------------------- zone profile
@@ -77,19 +98,31 @@ def stored_zone_profile(spark: SparkSession, location: str) -> DataFrame | None:
     return None if sums is None else profiles.profile_means(sums, PROFILE_KEYS)
 
 
-def upsert_zone_profile(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:
-    """Feed the declarations export in batches through the profile merge; return the profile."""
-    location = workspace(spark, tables_dir, "upsert_zone_profile/profile")
-    raw = inputs.raw_declarations(spark, tables_dir)
-    key = F.concat_ws("\u0001", *[F.coalesce(F.col(c), F.lit("\u0000")) for c in raw.columns])
-    for batch_id, part in enumerate(in_batches(raw, key, batches)):
-        merge_zone_profile_batch(spark, location, part, batch_id)
+def upsert_zone_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the declaration files that landed since the last call into the stored profile.
+
+    The names of merged files are recorded after their sums are stored, so a
+    stopped call is repeated whole and a finished one never merges a file twice.
+    """
+    base = workspace(spark, tables_dir, "upsert_zone_profile")
+    location, record = f"{base}/profile", f"{base}/merged"
+    raw = inputs.table(spark, tables_dir, exports.DECLARATIONS)
+    done = finished_batches(spark, record)
+    merged = {r["file"] for r in read_record(spark, record, done, MERGED_FILE_SCHEMA).collect()}
+    landed = sorted({unquote(f) for f in raw.inputFiles()} - merged)
+    if landed:
+        batch_id = len(done)
+        merge_zone_profile_batch(spark, location, spark.read.schema(raw.schema).parquet(*landed), batch_id)
+        write_batch(spark.createDataFrame([(f,) for f in landed], MERGED_FILE_SCHEMA), record, batch_id)
     return stored_zone_profile(spark, location)
 
 
 # ---------------------------------------------------------------- ingested market
 
 
+MARKET_KINDS = [pages.LISTING_TABLES, *pages.PORTAL_KINDS]
+
+
 def _successful(landed: DataFrame) -> DataFrame:
     return landed.filter((F.col("status") < 400) & F.col("html").isNotNull())
 
@@ -107,7 +140,7 @@ def merge_market_batch(
     (fetched_at, fetch_id). Failed fetches and older fetches change nothing.
     """
     version = batch_version(batch_id)
-    listed = manifest.filter(F.col("source_kind").isin(ALL_PAGE_KINDS)).select("url").distinct()
+    listed = manifest.filter(F.col("source_kind").isin(MARKET_KINDS)).select("url").distinct()
     ok = _successful(landed_batch).join(listed, "url", "left_semi")
     candidates = ok.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("candidate"))
     current = read_latest(spark, f"{base}/current", CURRENT_SCHEMA, before=version)
@@ -119,7 +152,7 @@ def merge_market_batch(
     chosen = ok.join(
         newer.select("url", F.col("candidate.fetch_id").alias("fetch_id")), ["url", "fetch_id"], "left_semi"
     )
-    fresh = extracted_market(pages.parsed_pages(manifest, chosen, ALL_PAGE_KINDS)).select(*MARKET_STATE_COLUMNS)
+    fresh = extracted_market(manifest, chosen).select(*MARKET_STATE_COLUMNS)
     stored = read_latest(spark, f"{base}/market", MARKET_STATE_SCHEMA, before=version)
     replaced = newer.select(F.col("url").alias("source_url"))
     market = fresh if stored is None else stored.join(replaced, "source_url", "left_anti").unionByName(fresh)
@@ -131,11 +164,17 @@ def merge_market_batch(
     write_batch(landed_batch.select("fetch_id"), f"{base}/processed", batch_id)
 
 
-def upsert_ingested_market(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:
-    """Merge landed pages, in batches, into the ingested market table keyed by source URL."""
+def upsert_ingested_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the pages landed since the last call into the ingested market table, by source URL.
+
+    Fetches are recorded as processed after their rows are stored, so a stopped
+    call is repeated whole and a finished one never processes a fetch again.
+    """
     base = workspace(spark, tables_dir, "upsert_ingested_market")
-    manifest = inputs.manifest(spark, tables_dir)
-    landed = inputs.landed_pages(spark, tables_dir)
-    for batch_id, part in enumerate(in_batches(landed, F.col("fetch_id"), batches)):
-        merge_market_batch(spark, manifest, part, base, batch_id)
+    record = f"{base}/processed"
+    done = finished_batches(spark, record)
+    processed = read_record(spark, record, done, PROCESSED_FETCH_SCHEMA)
+    landed = inputs.landed_pages(spark, tables_dir).join(processed, "fetch_id", "left_anti")
+    if not done or not landed.isEmpty():
+        merge_market_batch(spark, inputs.manifest(spark, tables_dir), landed, base, len(done))
     return read_latest(spark, f"{base}/market", MARKET_STATE_SCHEMA)

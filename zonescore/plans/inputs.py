@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonescore.session import INPUT_PARTITIONS_CONF
 from zonescore.sources import exports
 from zonescore.sources.weights import stored_weights
 
@@ -13,17 +14,13 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that scans into fewer partitions than the cluster has cores.
+    """Deal the rows out to as many partitions as the session setting names; unset, leave them as read.
 
-    A small export stored as one unsplittable file scans as a single task,
-    which would run all of its cleaning or parsing on one core. Inputs that
-    already split into enough partitions are returned unchanged, so large
-    tables are never reshuffled.
+    For exports that arrive as one file that cannot be split, whose cleaning or
+    parsing would otherwise run in a single task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS_CONF, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def raw_declarations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ the session's workspace (see ``zonescore.session``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -245,9 +247,7 @@ def zone_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_scores(spark: SparkSession, location: str, table: DataFrame) -> DataFrame:
     """Publish a score table and return the same rows in score order."""
-    table = staged(table)
-    scores.write_scores(table, location)
-    return table.orderBy(*scoring.score_order())
+    return scores.write_scores(table, location)
 
 
 def score_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,7 +262,7 @@ def score_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sink_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the score table (CSV with a header) and read it back."""
     location = workspace(spark, tables_dir, "sink_scores/scores")
-    scores.write_scores(staged(zone_scores(spark, tables_dir)), location)
+    scores.write_scores(zone_scores(spark, tables_dir), location)
     return scores.read_scores(spark, location)
 
 
@@ -295,9 +295,8 @@ def projections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_within_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score rows ranked within their city, best first, without a per-city window."""
-    rows = staged(zone_scores(spark, tables_dir))
     order = scoring.score_order()[1:]
-    ranked = positions(rows, order, group=["city"], name="city_rank")
+    ranked = positions(zone_scores(spark, tables_dir), order, group=["city"], name="city_rank")
     return ranked.select(
         "city", "zone", "growth_velocity_score", "hotspot_tier", F.col("city_rank").cast("int").alias("city_rank")
     ).orderBy("city", "city_rank")
@@ -388,11 +387,10 @@ def rank_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.select(*scoring.SCORE_COLUMNS, "position").orderBy("position")
 
 
-def map_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Marker radius and colour per published score row."""
-    rows = _scan_scores(spark, tables_dir)
+def markers(scored: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Marker radius and colour per score row, with ``more`` of its columns."""
     score = F.col("growth_velocity_score")
-    return rows.select(
+    return scored.select(
         "city",
         "zone",
         "lat",
@@ -403,9 +401,15 @@ def map_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.lit(255.0) * (score / F.lit(100.0))).cast("int").alias("red"),
         (F.lit(180.0) * (F.lit(1.0) - score / F.lit(100.0))).cast("int").alias("green"),
         F.lit(70).alias("blue"),
+        *more,
     )
 
 
+def map_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Marker radius and colour per published score row."""
+    return markers(_scan_scores(spark, tables_dir))
+
+
 def map_center(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean latitude and longitude of the published score rows."""
     return _scan_scores(spark, tables_dir).agg(

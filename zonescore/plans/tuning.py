@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,14 +88,19 @@ def tuned_scores(
     market_raw: DataFrame,
     history_raw: DataFrame,
     weights_location: str,
+    min_rows: int = tuning.MIN_ROWS_PER_CITY,
+    horizons: Sequence[int] = scoring.HORIZONS,
 ) -> DataFrame:
-    """Tune on history, store the weights, and score with the tuned rows (not rescaled)."""
+    """Tune on history, store the weights, and score with the tuned rows (not rescaled).
+
+    Cities with fewer than ``min_rows`` history rows keep the default weights.
+    """
     exports.check_columns(market_raw, exports.MARKET)
     exports.check_columns(declarations_raw, exports.DECLARATIONS)
-    tuned = staged(tuning.tune_weights(staged(exports.clean_history(history_raw))))
+    tuned = staged(tuning.tune_weights(staged(exports.clean_history(history_raw)), min_rows=min_rows))
     write_weights(tuned, weights_location)
     features = profiles.zone_features(exports.clean_market(market_raw), exports.clean_declarations(declarations_raw))
-    return scoring.score_table(staged(features), tuned)
+    return scoring.score_table(staged(features), tuned, horizons)
 
 
 def score_zones_tuned(spark: SparkSession, tables_dir: str) -> DataFrame:

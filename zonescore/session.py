@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 WORKSPACE_CONF = "spark.zonescore.workspace"
+INPUT_PARTITIONS_CONF = "spark.zonescore.inputPartitions"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -48,13 +50,20 @@ def workspace(spark: SparkSession, tables_dir: str, job: str) -> str:
 
 
 def staged(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage.
+    """Write ``df`` as Parquet in the shared checkpoint folder and read it back; cuts its lineage.
 
-    Used before a table is both sorted and written (a sort samples its
-    input first), so the plan behind it runs once.
+    For tables that are read more than once. Later reads take only the columns
+    they need, and Spark knows the table's size when it plans joins.
     """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/staged-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sorted_once(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` range-sorted and checkpointed, so that its rows stay in order without another sort."""
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return df.orderBy(*order).checkpoint(eager=True)
 
 
 def configure(spark: SparkSession) -> SparkSession:

@@ -19,6 +19,7 @@ from zonescore.functions import (
     plain_number,
     present,
 )
+from zonescore.sources.store import CSV_OPTIONS
 
 DECLARATIONS = "declaration_rows"
 MARKET = "market_rows"
@@ -166,11 +167,6 @@ def clean_history(df: DataFrame) -> DataFrame:
     return typed.filter(_complete(["zone", *HISTORY_MEASURES]))
 
 
-CLEANERS = {
-    DECLARATIONS: clean_declarations,
-    MARKET: clean_market,
-    HISTORY: clean_history,
-}
 MEASURES = {
     DECLARATIONS: DECLARATION_MEASURES,
     MARKET: MARKET_MEASURES,
@@ -207,12 +203,6 @@ def parsed_dates(df: DataFrame) -> DataFrame:
     )
 
 
-def read_export(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read an export as text columns: parquet as stored, CSV with a header and no inference."""
-    if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return spark.read.format(fmt).load(path)
-
-
-def table_path(tables_dir: str, table: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{table}.parquet"
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV table with a header, every column as text."""
+    return spark.read.options(**CSV_OPTIONS).option("inferSchema", False).csv(path)

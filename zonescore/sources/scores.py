@@ -1,31 +1,35 @@
-"""The published score table: 19 columns, written as CSV with a header."""
+"""The published score table, written as CSV with a header."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from zonescore.operators.scoring import SCORE_COLUMNS, score_order
-from zonescore.session import checkpoint_dir
+from zonescore.operators.scoring import HORIZONS, score_columns, score_order
+from zonescore.session import sorted_once
 from zonescore.sources.store import publish, read_latest
 
 _TEXT_COLUMNS = {"city", "zone", "hotspot_tier"}
 
-SCORE_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType() if c in _TEXT_COLUMNS else T.DoubleType()) for c in SCORE_COLUMNS]
-)
 
+def score_schema(horizons: Sequence[int] = HORIZONS) -> T.StructType:
+    return T.StructType(
+        [T.StructField(c, T.StringType() if c in _TEXT_COLUMNS else T.DoubleType()) for c in score_columns(horizons)]
+    )
 
-def write_scores(scores: DataFrame, location: str) -> str:
-    """Publish a new version of the score table in score order; returns its path."""
-    return publish(scores.select(*SCORE_COLUMNS).orderBy(*score_order()), location, fmt="csv")
 
+def write_scores(scores: DataFrame, location: str) -> DataFrame:
+    """Publish a new version of the score table in score order; returns the sorted rows."""
+    ordered = sorted_once(scores, score_order())
+    publish(ordered, location, fmt="csv")
+    return ordered
 
-def read_scores(spark: SparkSession, location: str) -> DataFrame | None:
+
+def read_scores(spark: SparkSession, location: str, horizons: Sequence[int] = HORIZONS) -> DataFrame | None:
     """The newest committed score table at ``location``, with its declared types."""
-    return read_latest(spark, location, SCORE_SCHEMA, fmt="csv")
+    return read_latest(spark, location, score_schema(horizons), fmt="csv")
 
 
 def scan_scores(
@@ -37,7 +41,5 @@ def scan_scores(
     existing = read_scores(spark, location)
     if existing is not None:
         return existing
-    table = compute()
-    checkpoint_dir(spark)
-    write_scores(table.checkpoint(eager=True), location)
+    write_scores(compute(), location)
     return read_scores(spark, location)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from zonescore.operators import documents, pages, profiles
+from zonescore.operators import documents, profiles
 from zonescore.sources import exports
 from zonescore.sources.store import VERSION_PREFIX, filesystem, publish, read_latest
 from zonescore.streaming.state import PAGE_SET_SCHEMA, PAGE_STATE_SCHEMA, merge_page_sets
@@ -143,11 +143,9 @@ def maintain_document_declarations(
 
 def extract_page_stream(stream: DataFrame, manifest: DataFrame, market_root: str, checkpoint: str) -> None:
     """Extract market rows from each micro-batch of landed pages, parsing every page once."""
-    from zonescore.plans.extraction import ALL_PAGE_KINDS, extracted_market
+    from zonescore.plans.extraction import extracted_market
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = pages.parsed_pages(manifest, batch, ALL_PAGE_KINDS).persist()
-        write_batch(extracted_market(parsed), market_root, batch_id)
-        parsed.unpersist()
+        write_batch(extracted_market(manifest, batch), market_root, batch_id)
 
     run(stream.writeStream.foreachBatch(sink), checkpoint)
