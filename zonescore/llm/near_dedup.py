@@ -7,8 +7,10 @@ there, so similar documents tend to stay together. Nodes that have become
 small are compared exhaustively, large ones branch again. Independent trees
 are repeated until a pair at the threshold is missed with negligible chance.
 A node that is still large holds a large group of similar documents and chooses
-one place only: every document there has many partners, and the number of its
-branches stays bounded however large the group is.
+one place only, so the number of branches stays bounded however large the group
+is. Its most central documents are first compared with all others there: copies
+of one text that were each changed elsewhere resemble that text, not each other,
+and would lose sight of it in the branches.
 Pairs that look similar are then confirmed on their full shingle sets.
 
 Documents with equal sets enter the trees once. In a node, each document is
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonescore.llm.components import components
@@ -42,6 +44,11 @@ LOOKS = 10
 MARGIN = 0.16
 #: A document's partners in one node: all in small nodes, else the most similar.
 PARTNERS = 8
+#: Central documents of a large node, compared with all others in it.
+HUBS = 8
+
+#: The last bit of each place's token, 64 to a number.
+BITS = ("bits0", "bits1")
 
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -79,8 +86,9 @@ def _signatures(block: Block, size: int) -> pa.RecordBatch:
             pa.array(sums[0].view(np.int64)),
             pa.array(sums[1].view(np.int64)),
             pa.array([x.tobytes() for x in tokens], pa.binary()),
+            *map(pa.array, np.packbits((tokens & 1).astype(np.uint8), axis=1).view(np.int64).T.copy()),
         ],
-        names=["id", "n_shingles", "sum1", "sum2", "signature"],
+        names=["id", "n_shingles", "sum1", "sum2", "signature", *BITS],
     )
 
 
@@ -162,10 +170,42 @@ def _compare(least: float, band: int):
     return compare
 
 
+def _hubs(large: DataFrame) -> DataFrame:
+    """The ``HUBS`` documents of each node whose bits differ least from those that most of the node has."""
+    most = [f"sum(CASE WHEN ({name} >> {i}) & 1 = 1 THEN 1 ELSE -1 END) AS {name}_{i}" for name in BITS for i in range(64)]
+    usual = [" | ".join(f"shiftleft(CAST({name}_{i} > 0 AS BIGINT), {i})" for i in range(64)) + f" AS usual_{name}" for name in BITS]
+    centre = large.groupBy("node").agg(*map(F.expr, most)).selectExpr("node", *usual)
+    distance = F.expr(" + ".join(f"bit_count({name} ^ usual_{name})" for name in BITS))
+    nearest = Window.partitionBy("node").orderBy("distance", "id")
+    hubs = large.join(centre, "node").select("node", "id", "signature", distance.alias("distance"))
+    hubs = hubs.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= HUBS)
+    return hubs.groupBy("node").agg(F.collect_list(F.struct("id", "signature")).alias("hubs")).select("node", "hubs.id", "hubs.signature").toDF("node", "hub_ids", "hub_signatures")
+
+
+def _compare_hubs(least: float):
+    """Pair every document with the similar ones among its node's hubs."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, hubs = batch.column("id").to_numpy(), batch.column("hub_ids").flatten().to_numpy().reshape(-1, HUBS)
+            theirs = _tokens(batch.column("hub_signatures").flatten()).reshape(-1, HUBS, PLACES)
+            alike = np.count_nonzero(_tokens(batch.column("signature"))[:, None] == theirs, axis=2)
+            alike[hubs == ids[:, None]] = -1
+            rank = np.argsort(np.argsort(-alike, axis=1, kind="stable"), axis=1)
+            row, hub = np.nonzero(alike >= least * PLACES)
+            # One hub links most documents; the others matter only where it doesn't.
+            rank = np.where(rank > 0, rank + 1, 0)[row, hub]
+            one, other = ids[row], hubs[row, hub]
+            columns = (np.minimum(one, other), np.maximum(one, other), rank)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b", "rank"])
+
+    return compare
+
+
 def _candidates(reps: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) that share a node and look similar, with their best rank."""
     parts = part_count(reps)
-    signatures = reps.select("id", "signature")
+    signatures = reps.select("id", "signature", *BITS)
     members = signatures.mapInArrow(_roots, "node long, id long")
     pairs = None
     for look in range(LOOKS):
@@ -182,6 +222,8 @@ def _candidates(reps: DataFrame, similarity: float) -> DataFrame:
             .applyInArrow(_compare(similarity - MARGIN, SMALL_NODE), "a long, b long, rank long")
         )
         pairs = near if pairs is None else pairs.union(near)
+        central = large.select("node", "id", "signature").join(_hubs(large), "node")
+        pairs = pairs.union(central.mapInArrow(_compare_hubs(similarity - MARGIN), "a long, b long, rank long"))
         if last:
             break
         members = large.select("node", "id", "size", "signature").mapInArrow(_children, "node long, id long")
@@ -249,8 +291,11 @@ def near_duplicates(
                 yield _signatures(block, shingle)
 
     sets = ["n_shingles", "sum1", "sum2"]
-    signed = stored(read.mapInArrow(signatures, "id long, n_shingles long, sum1 long, sum2 long, signature binary"))
-    reps = stored(signed.filter("n_shingles > 0").groupBy(*sets).agg(F.min("id").alias("id"), F.first("signature").alias("signature")))
+    signed = stored(
+        read.mapInArrow(signatures, "id long, n_shingles long, sum1 long, sum2 long, signature binary, bits0 long, bits1 long")
+    )
+    same = [F.first(c).alias(c) for c in ("signature", *BITS)]
+    reps = stored(signed.filter("n_shingles > 0").groupBy(*sets).agg(F.min("id").alias("id"), *same))
     candidates = _candidates(reps, similarity)
     full = _sets_of(candidates, read, shingle)
     # The most similar partners link most of a group; then only pairs between groups are open.
