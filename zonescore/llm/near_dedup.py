@@ -213,7 +213,8 @@ def _candidates(reps: DataFrame, similarity: float) -> DataFrame:
         sizes = members.groupBy("node").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
         members = stored(members.join(sizes, "node").join(signatures, "id"))
         large = members.filter(F.col("size") > SMALL_NODE)
-        last = look == LOOKS - 1 or large.isEmpty()
+        done = large.isEmpty()
+        last = look == LOOKS - 1 or done
         # Nodes still large at the last look hold nearly equal documents: there, neighbours are compared.
         small = members if last else members.filter(F.col("size") <= SMALL_NODE)
         near = (
@@ -221,9 +222,12 @@ def _candidates(reps: DataFrame, similarity: float) -> DataFrame:
             .groupBy("part")
             .applyInArrow(_compare(similarity - MARGIN, SMALL_NODE), "a long, b long, rank long")
         )
+        if not done:
+            central = large.select("node", "id", "signature").join(stored(_hubs(large)), "node")
+            near = near.union(central.mapInArrow(_compare_hubs(similarity - MARGIN), "a long, b long, rank long"))
+        # Stored look by look, so that no plan grows with the number of looks.
+        near = stored(near)
         pairs = near if pairs is None else pairs.union(near)
-        central = large.select("node", "id", "signature").join(_hubs(large), "node")
-        pairs = pairs.union(central.mapInArrow(_compare_hubs(similarity - MARGIN), "a long, b long, rank long"))
         if last:
             break
         members = large.select("node", "id", "size", "signature").mapInArrow(_children, "node long, id long")
