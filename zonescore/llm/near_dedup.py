@@ -170,29 +170,47 @@ def _compare(least: float, band: int):
     return compare
 
 
-def _hubs(large: DataFrame) -> DataFrame:
+def _hubs(large: DataFrame, signatures: DataFrame) -> DataFrame:
     """The ``HUBS`` documents of each node whose bits differ least from those that most of the node has."""
     most = [f"sum(CASE WHEN ({name} >> {i}) & 1 = 1 THEN 1 ELSE -1 END) AS {name}_{i}" for name in BITS for i in range(64)]
     usual = [" | ".join(f"shiftleft(CAST({name}_{i} > 0 AS BIGINT), {i})" for i in range(64)) + f" AS usual_{name}" for name in BITS]
     centre = large.groupBy("node").agg(*map(F.expr, most)).selectExpr("node", *usual)
     distance = F.expr(" + ".join(f"bit_count({name} ^ usual_{name})" for name in BITS))
     nearest = Window.partitionBy("node").orderBy("distance", "id")
-    hubs = large.join(centre, "node").select("node", "id", "signature", distance.alias("distance"))
-    hubs = hubs.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= HUBS)
-    return hubs.groupBy("node").agg(F.collect_list(F.struct("id", "signature")).alias("hubs")).select("node", "hubs.id", "hubs.signature").toDF("node", "hub_ids", "hub_signatures")
+    # Stored, so that the window keeps the nearest of each part before a node's documents meet.
+    scored = stored(large.join(centre, "node").select("node", "id", distance.alias("distance")))
+    hubs = scored.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= HUBS).join(signatures, "id")
+    hubs = hubs.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("place", "id", "signature"))).alias("hubs"))
+    return hubs.select("node", F.col("hubs.id").alias("hub_ids"), F.col("hubs.signature").alias("hub_signatures"))
 
 
-def _compare_hubs(least: float):
-    """Pair every document with the similar ones among its node's hubs."""
+def _compare_hubs(similarity: float):
+    """Pair every document with the similar ones among its node's hubs.
+
+    Hubs that clearly resemble an earlier hub form a class with it, and are
+    paired with each other. A document that clearly resembles one of a class
+    is linked to all of it by that pair, so the others are left out.
+    """
+    # Three standard errors above the threshold are clear.
+    least, sure = similarity - MARGIN, similarity + 0.75 * MARGIN
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, hubs = batch.column("id").to_numpy(), batch.column("hub_ids").flatten().to_numpy().reshape(-1, HUBS)
             theirs = _tokens(batch.column("hub_signatures").flatten()).reshape(-1, HUBS, PLACES)
             alike = np.count_nonzero(_tokens(batch.column("signature"))[:, None] == theirs, axis=2)
-            alike[hubs == ids[:, None]] = -1
+            # All rows of a node have the same hubs.
+            _, at, node = np.unique(batch.column("node").to_numpy(), return_index=True, return_inverse=True)
+            among = np.count_nonzero(theirs[at][:, :, None] == theirs[at][:, None], axis=3)
+            first = np.argmax(among >= sure * PLACES, axis=2)[node]
+            own = hubs == ids[:, None]
+            alike[own] = -1
             rank = np.argsort(np.argsort(-alike, axis=1, kind="stable"), axis=1)
-            row, hub = np.nonzero(alike >= least * PLACES)
+            keep = alike >= least * PLACES
+            # A better hub of the same class that is clearly similar makes a pair needless.
+            better = (first[:, :, None] == first[:, None]) & (rank[:, None] < rank[:, :, None]) & (alike >= sure * PLACES)[:, None]
+            keep &= own.any(axis=1)[:, None] | ~better.any(axis=2)
+            row, hub = np.nonzero(keep)
             # One hub links most documents; the others matter only where it doesn't.
             rank = np.where(rank > 0, rank + 1, 0)[row, hub]
             one, other = ids[row], hubs[row, hub]
@@ -223,8 +241,8 @@ def _candidates(reps: DataFrame, similarity: float) -> DataFrame:
             .applyInArrow(_compare(similarity - MARGIN, SMALL_NODE), "a long, b long, rank long")
         )
         if not done:
-            central = large.select("node", "id", "signature").join(stored(_hubs(large)), "node")
-            near = near.union(central.mapInArrow(_compare_hubs(similarity - MARGIN), "a long, b long, rank long"))
+            central = large.select("node", "id", "signature").join(stored(_hubs(large, signatures)), "node")
+            near = near.union(central.mapInArrow(_compare_hubs(similarity), "a long, b long, rank long"))
         # Stored look by look, so that no plan grows with the number of looks.
         near = stored(near)
         pairs = near if pairs is None else pairs.union(near)
