@@ -174,7 +174,8 @@ def _hubs(large: DataFrame, signatures: DataFrame) -> DataFrame:
     """The ``HUBS`` documents of each node whose bits differ least from those that most of the node has."""
     most = [f"sum(CASE WHEN ({name} >> {i}) & 1 = 1 THEN 1 ELSE -1 END) AS {name}_{i}" for name in BITS for i in range(64)]
     usual = [" | ".join(f"shiftleft(CAST({name}_{i} > 0 AS BIGINT), {i})" for i in range(64)) + f" AS usual_{name}" for name in BITS]
-    centre = large.groupBy("node").agg(*map(F.expr, most)).selectExpr("node", *usual)
+    # Stored, so that Spark can split the join below where one node has many documents.
+    centre = stored(large.groupBy("node").agg(*map(F.expr, most)).selectExpr("node", *usual))
     distance = F.expr(" + ".join(f"bit_count({name} ^ usual_{name})" for name in BITS))
     nearest = Window.partitionBy("node").orderBy("distance", "id")
     # Stored, so that the window keeps the nearest of each part before a node's documents meet.
