@@ -3,7 +3,7 @@
 Lines that many documents of one host share are navigation, notices or
 templates. Normalised lines are hashed, the documents that hold each are
 counted per host, and lines above the limit are removed from all but the first
-of those documents. A document with little left is rejected.
+of those documents that is good by itself. A document with little left is rejected.
 
 All of it runs as column expressions and SQL operators inside Spark.
 """
@@ -86,9 +86,9 @@ def judged_documents(
     Returns ``id_col``, ``text_hash``, the counts of ``text_statistics``,
     ``base_failed`` (too short or repetitive by itself), ``boilerplate`` (hashes
     of its lines to remove), ``n_boilerplate_words`` and ``kept``. Null and
-    empty texts have no words and fail. A null host is a host. The first
-    document is the one with the smallest id, so a line never vanishes from the
-    corpus. Repeated rows get equal verdicts; each counts as a document that holds
+    empty texts have no words and fail. A null host is a host. A line stays in
+    the document with the smallest id among those that don't fail by
+    themselves, so it isn't left to a rejected one. Repeated rows get equal verdicts; each counts as a document that holds
     its lines.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -102,11 +102,14 @@ def judged_documents(
             F.transform(_lines(text), line).alias("lines"),
         ).withColumn("row", F.monotonically_increasing_id())
     )
+    words_of, repeated = F.col("own.n_words"), F.col("own.n_repeat_words")
+    failed = (words_of < LEAST_WORDS) | (100 * repeated > MOST_REPEATED * words_of)
     lines = counted.select("row", "id", F.xxhash64("host").alias("host"), F.explode("lines").alias("x"))
-    spread = counted.select("id", F.xxhash64("host").alias("host"), F.explode(F.array_distinct("lines.line")).alias("line"))
+    holder = F.struct(failed.alias("failed"), F.col("id").isNull().alias("unnamed"), "id")
+    spread = counted.select(holder.alias("holder"), F.xxhash64("host").alias("host"), F.explode(F.array_distinct("lines.line")).alias("line"))
     common = (
         spread.groupBy("host", "line")
-        .agg(F.count(F.lit(1)).alias("holders"), F.min("id").alias("first"))
+        .agg(F.count(F.lit(1)).alias("holders"), F.min("holder")["id"].alias("first"))
         .filter(F.col("holders") > most_documents)
         .select("host", "line", "first")
     )
@@ -117,9 +120,8 @@ def judged_documents(
         .groupBy("row")
         .agg(F.sum("n").alias("gone"), F.collect_set("line").alias("boilerplate"))
     )
-    found = counted.select("row", "id", "text_hash", "own.*").join(removed, "row", "left")
+    found = counted.select("row", "id", "text_hash", "own.*", failed.alias("base_failed")).join(removed, "row", "left")
     gone = F.coalesce("gone", F.lit(0))
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     depleted = (F.col("n_words") - gone < LEAST_WORDS) | (100 * gone > MOST_REMOVED * F.col("n_words"))
     return found.select(
         F.col("id").alias(id_col),
@@ -129,10 +131,10 @@ def judged_documents(
         "n_symbols",
         "n_dup_lines",
         "n_repeat_words",
-        failed.alias("base_failed"),
+        "base_failed",
         F.coalesce("boilerplate", F.array().cast("array<bigint>")).alias("boilerplate"),
         gone.alias("n_boilerplate_words"),
-        (~failed & ~depleted).alias("kept"),
+        (~F.col("base_failed") & ~depleted).alias("kept"),
     )
 
 
