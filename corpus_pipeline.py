@@ -23,11 +23,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of every group of near duplicates."""
-    kept = near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    # As many ids as documents, nearly: merged, never broadcast.
-    chosen = docs.join(kept.hint("merge"), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return chosen.dropDuplicates(["doc_id"])
+    """The first document of every group of near duplicates.
+
+    Rows are told apart by a number of their own, since ids may be missing or shared.
+    """
+    # Stored, so that each row has the same number wherever it is read.
+    numbered = stored(docs.withColumn("__row", F.monotonically_increasing_id()))
+    groups = near_duplicates(numbered, id_col="__row").select("__row", "component_id")
+    first = F.min(F.struct("doc_id", "__row"))["__row"].alias("__row")
+    kept = numbered.select("__row", "doc_id").join(groups.hint("merge"), "__row").groupBy("component_id").agg(first).select("__row")
+    # As many rows as documents, nearly: merged, never broadcast.
+    return numbered.join(kept.hint("merge"), "__row", "left_semi").drop("__row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

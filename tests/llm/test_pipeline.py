@@ -16,3 +16,12 @@ def test_stages_keep_columns_and_narrow_documents(spark):
         assert ids and ids <= before, name
         assert docs.columns == columns + ["shard", "slot"] * (name == "sharding")
         before = ids
+
+
+def test_documents_without_an_own_id_stay(spark):
+    prose = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(None, prose("a")), (None, prose("b")), (3, prose("c")), (3, prose("d")), (4, prose("a") + " end"), (5, prose("b") + " end"), (6, prose("c"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r["text"] for r in kept.collect()) == [prose(x) for x in "abcd"]
