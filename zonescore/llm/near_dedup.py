@@ -14,9 +14,10 @@ and would lose sight of it in the branches.
 Pairs that look similar are then confirmed on their full shingle sets.
 
 Documents with equal sets enter the trees once. In a node, each document is
-paired with its most similar ones; pairs whose documents are already linked
-through others need no confirmation, so a large group of near copies costs no
-more than a few pairs per member.
+first paired with its most similar ones; pairs whose documents are already
+linked through others need no confirmation, so a large group of near copies
+costs no more than a few pairs per member. Then all other pairs that look similar
+are confirmed where their documents are still in different groups.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ FIRST_DEPTH, SMALL_NODE = 2, 96
 LOOKS = 10
 #: Estimates are trusted to this margin below the threshold.
 MARGIN = 0.16
-#: A document's partners in one node: all in small nodes, else the most similar.
+#: A document's partners in one node that are looked at first; the others follow where groups are still apart.
 PARTNERS = 8
 #: Central documents of a large node, compared with all others in it.
 HUBS = 8
@@ -170,6 +171,31 @@ def _compare(least: float, band: int):
     return compare
 
 
+def _compare_groups(least: float, band: int):
+    """Within each node (or band of a node), all similar pairs of documents from different groups."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        node, ids, group = (rows.column(name).to_numpy() for name in ("node", "id", "group"))
+        order = np.lexsort((ids, node))
+        node, ids, group = node[order], ids[order], group[order]
+        tokens = _tokens(rows.column("signature")).astype(np.uint8)[order]
+        at = np.arange(len(node))
+        after = np.minimum(np.searchsorted(node, node, "right") - at - 1, band)
+        found = [np.zeros((2, 0), np.int64)]
+        for low in range(0, len(node), 1024):
+            part = slice(low, low + 1024)
+            a, b = np.repeat(at[part], after[part]), spread(at[part] + 1, after[part])
+            apart = group[a] != group[b]
+            a, b = a[apart], b[apart]
+            keep = np.count_nonzero(tokens[a] == tokens[b], axis=1) >= least * PLACES
+            found.append(np.stack((ids[a[keep]], ids[b[keep]])))
+        # The same pair may come from several nodes.
+        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+        return pa.table({"a": a, "b": b})
+
+    return compare
+
+
 def _hubs(large: DataFrame, signatures: DataFrame) -> DataFrame:
     """The ``HUBS`` documents of each node whose bits differ least from those that most of the node has."""
     most = [f"sum(CASE WHEN ({name} >> {i}) & 1 = 1 THEN 1 ELSE -1 END) AS {name}_{i}" for name in BITS for i in range(64)]
@@ -221,12 +247,12 @@ def _compare_hubs(similarity: float):
     return compare
 
 
-def _candidates(reps: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) that share a node and look similar, with their best rank."""
+def _candidates(reps: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) that share a node and look similar, with their best rank; and the nodes that have more pairs."""
     parts = part_count(reps)
     signatures = reps.select("id", "signature", *BITS)
     members = signatures.mapInArrow(_roots, "node long, id long")
-    pairs = None
+    pairs = crowded = None
     for look in range(LOOKS):
         members = stored(members)
         sizes = members.groupBy("node").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
@@ -236,6 +262,8 @@ def _candidates(reps: DataFrame, similarity: float) -> DataFrame:
         last = look == LOOKS - 1 or done
         # Nodes still large at the last look hold nearly equal documents: there, neighbours are compared.
         small = members if last else members.filter(F.col("size") <= SMALL_NODE)
+        more = small.filter(F.col("size") > PARTNERS + 1).select("node", "id", "signature")
+        crowded = more if crowded is None else crowded.union(more)
         near = (
             small.withColumn("part", F.pmod("node", F.lit(parts)))
             .groupBy("part")
@@ -250,7 +278,20 @@ def _candidates(reps: DataFrame, similarity: float) -> DataFrame:
         if last:
             break
         members = large.select("node", "id", "size", "signature").mapInArrow(_children, "node long, id long")
-    return stored(pairs.groupBy("a", "b").agg(F.min("rank").alias("rank")))
+    return stored(pairs.groupBy("a", "b").agg(F.min("rank").alias("rank"))), crowded
+
+
+def _between_groups(crowded: DataFrame, names: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a, b) that share a node and look similar, but aren't in one group."""
+    parts = part_count(crowded)
+    group = F.coalesce("component", F.col("id")).alias("group")
+    grouped = crowded.join(names.select(F.col("node").alias("id"), "component"), "id", "left").select("node", "id", "signature", group)
+    pairs = (
+        grouped.withColumn("part", F.pmod("node", F.lit(parts)))
+        .groupBy("part")
+        .applyInArrow(_compare_groups(similarity - MARGIN, SMALL_NODE), "a long, b long")
+    )
+    return pairs.distinct()
 
 
 def _sets_of(pairs: DataFrame, read: DataFrame, size: int) -> DataFrame:
@@ -319,7 +360,7 @@ def near_duplicates(
     )
     same = [F.first(c).alias(c) for c in ("signature", *BITS)]
     reps = stored(signed.filter("n_shingles > 0").groupBy(*sets).agg(F.min("id").alias("id"), *same))
-    candidates = _candidates(reps, similarity)
+    candidates, crowded = _candidates(reps, similarity)
     full = _sets_of(candidates, read, shingle)
     # The most similar partners link most of a group; then only pairs between groups are open.
     links = stored(_confirmed(candidates.filter("rank < 2"), full, similarity))
@@ -333,7 +374,13 @@ def near_duplicates(
         .filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
     )
     more = stored(_confirmed(between, full, similarity))
-    names = components(links.union(more))
+    links = links.union(more)
+    names = components(links)
+    # Members of two tight groups rank each other low, however many links there are between the groups.
+    untried = _between_groups(crowded, names, similarity).join(candidates, ["a", "b"], "left_anti")
+    last = stored(_confirmed(untried, full, similarity))
+    if not last.isEmpty():
+        names = components(links.union(last))
     named = reps.select(*sets, F.col("id").alias("node")).join(names, "node", "left")
     named = named.select(*sets, F.coalesce("component", "node").alias("component"))
     result = signed.select("id", *sets).join(named, sets, "left")
