@@ -20,7 +20,7 @@ from zonescore.llm.tables import documents, once, stored, words
 LEADING = 3
 #: Documents in which a template recurs.
 LEAST_DOCUMENTS = 10
-#: Lines with fewer tokens are too plain to be a template.
+#: Lines with fewer tokens are too plain for variable fields: only exact repeats count.
 LEAST_TOKENS = 4
 
 
@@ -28,7 +28,7 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
     fields = lambda tokens: F.transform(F.slice(tokens, 1, LEADING), lambda t: F.when(t.rlike("[0-9]"), "").otherwise(t))
-    leaf = once(words(F.col("line")), lambda t: F.when(F.size(t) >= LEAST_TOKENS, F.xxhash64(F.size(t), fields(t))))
+    leaf = once(words(F.col("line")), lambda t: F.when(F.size(t) >= LEAST_TOKENS, F.xxhash64(F.size(t), fields(t))).when(F.size(t) > 0, F.xxhash64(F.size(t), t)))
     return lines.select("id", "text_hash", "at", "line", leaf.alias("leaf")).filter("leaf is not null")
 
 
@@ -45,7 +45,8 @@ def without_recurring_lines(
 
     Returns ``id_col``, ``n_lines``, ``n_removed`` and ``kept_text``. The
     document with the smallest id keeps its lines, so no template vanishes
-    from the corpus. Lines of fewer than four tokens stay. A null text has no
+    from the corpus. Lines of fewer than four tokens go
+    only where they recur exactly, and blank lines stay. A null text has no
     lines and stays null; an empty one has one. Repeated rows count as one
     document. Other columns aren't read.
     """
