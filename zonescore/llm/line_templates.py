@@ -1,10 +1,11 @@
 """Drop lines that follow a template which many documents share.
 
 A log-template tree sorts lines into leaves by token count and leading tokens,
-where a token with a digit counts as a variable field. The template of a leaf
-keeps the token that most of its lines have at a place; places without such a
-token are variable fields too. Lines that agree with their template are
-counted by document; where they recur, they go from all but the first document.
+where a token with a digit counts as a variable field. A leaf has many templates:
+each line's own, which keeps the tokens that recur at their place in the leaf, and
+one with the tokens that most lines of the leaf have. All other places are
+variable fields. Lines that agree with a template are counted by document; where
+they recur, they go from all but the first document.
 
 Leaves are never gathered: templates come from counts per leaf, place and token.
 """
@@ -32,10 +33,29 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.select("id", "text_hash", "at", "line", leaf.alias("leaf")).filter("leaf is not null")
 
 
-def _recurring(lines: DataFrame, least: int) -> DataFrame:
-    """Leaves whose lines are in at least so many documents, and the first of these."""
-    holders = lines.select("leaf", "id", "text_hash").distinct()
-    return holders.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first")).filter(F.col("n") >= least).select("leaf", "first")
+def _recurring(lines: DataFrame, least: int, *keys: str) -> DataFrame:
+    """Keys whose lines are in at least so many documents, and the first of these."""
+    holders = lines.select(*keys, "id", "text_hash").distinct()
+    return holders.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first")).filter(F.col("n") >= least).select(*keys, "first")
+
+
+def _templates(shared: DataFrame, least: int) -> DataFrame:
+    """The templates that each wording of a leaf agrees with: its own recurring tokens, and those of most lines."""
+    wordings = stored(shared.groupBy("leaf", "wording").agg(F.count(F.lit(1)).alias("n"), F.first("tokens").alias("tokens")))
+    placed = wordings.select("leaf", "wording", "n", F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token"))
+    counts = placed.groupBy("leaf", "place", "token").agg(F.sum("n").alias("count"))
+    lines = wordings.groupBy("leaf").agg(F.sum("n").alias("all"))
+    usual = 2 * F.col("count") > F.col("all")
+    common = stored(counts.join(lines, "leaf").select("leaf", "place", "token", "count", usual.alias("usual")).filter(F.col("usual") | (F.col("count") >= least)))
+    constant = common.filter("usual").groupBy("leaf").agg(F.count(F.lit(1)).alias("constant"))
+    kept = placed.join(common, ["leaf", "place", "token"]).groupBy("leaf", "wording").agg(
+        F.first("size").alias("size"),
+        F.sort_array(F.collect_list(F.struct("place", "token"))).alias("own"),
+        F.count_if("usual").alias("agreeing"),
+    )
+    own = F.when(2 * F.size("own") > F.col("size"), F.xxhash64("own"))
+    most = F.when((F.col("agreeing") == F.col("constant")) & (2 * F.col("constant") > F.col("size")), F.lit(0).cast("long"))
+    return kept.join(constant, "leaf", "left").select("leaf", "wording", F.array_compact(F.array(own, most)).alias("templates"))
 
 
 def without_recurring_lines(
@@ -51,22 +71,16 @@ def without_recurring_lines(
     document. Other columns aren't read.
     """
     lines = _lines(docs, id_col, text_col)
-    shared = lines.join(_recurring(lines, least_documents).select("leaf"), "leaf")
-    shared = stored(shared.select("leaf", "id", "text_hash", "at", words(F.col("line")).alias("tokens")))
-    counts = shared.select("leaf", F.posexplode("tokens").alias("place", "token")).groupBy("leaf", "place", "token").count()
-    places = counts.groupBy("leaf", "place").agg(F.max_by("token", F.struct("count", "token")).alias("token"), F.max("count").alias("most"), F.sum("count").alias("all"))
-    fixed = F.when(2 * F.col("most") > F.col("all"), F.col("token"))
-    templates = places.groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("place", fixed.alias("token")))).alias("template"))
-
-    agree = F.zip_with("tokens", "template", lambda t, x: F.coalesce(t == x["token"], F.lit(True)))
-    constant = F.size(F.filter("template", lambda x: x["token"].isNotNull()))
+    shared = lines.join(_recurring(lines, least_documents, "leaf").select("leaf"), "leaf")
+    shared = stored(shared.select("leaf", "id", "text_hash", "at", words(F.col("line")).alias("tokens")).withColumn("wording", F.xxhash64("tokens")))
+    templates = _templates(shared, least_documents)
     matching = stored(
-        shared.join(templates, "leaf")
-        .filter((2 * constant > F.size("tokens")) & F.forall(agree, lambda x: x))
-        .select("leaf", "id", "text_hash", "at")
+        shared.select("leaf", "wording", "id", "text_hash", "at")
+        .join(templates, ["leaf", "wording"])
+        .select("leaf", F.explode("templates").alias("template"), "id", "text_hash", "at")
     )
     gone = (
-        matching.join(_recurring(matching, least_documents), "leaf")
+        matching.join(_recurring(matching, least_documents, "leaf", "template"), ["leaf", "template"])
         .filter(~F.col("id").eqNullSafe(F.col("first")))
         .groupBy(F.col("id").alias("gone_id"), F.col("text_hash").alias("gone_hash"))
         .agg(F.collect_set("at").alias("gone"))
