@@ -5,10 +5,10 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from zonescore.plans import extraction, reference_sql, scoring, tuning
+from zonescore.plans import extraction, market, reference_sql, scoring, tuning
 from tests.conftest import assert_same_rows, data_dir
 
-TABLES = ["declaration_rows", "market_rows", "roi_history", "landed_pages", "source_manifest", "weight_files"]
+TABLES = ["declaration_rows", "market_rows", "roi_history", "landed_pages", "source_manifest", "weight_files", "score_versions"]
 
 CASES = [
     ("scan_declarations", scoring.scan_declarations, reference_sql.CLEANED_DECLARATIONS),
@@ -30,6 +30,9 @@ CASES = [
     ("coerce_numeric", scoring.coerce_numeric, reference_sql.MARKET_NUMBERS),
     ("dropped_market_cities", scoring.dropped_market_cities, reference_sql.MARKET_CITY_COVERAGE),
     ("drop_incomplete", scoring.drop_incomplete, reference_sql.DROP_COUNTS),
+    ("nearby_declarations", market.nearby_declarations, reference_sql.NEARBY_DECLARATIONS),
+    ("source_outages", market.source_outages, reference_sql.FETCH_OUTAGES),
+    ("score_history", market.score_history, reference_sql.SCORE_SPANS),
 ]
 
 

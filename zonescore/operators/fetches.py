@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonescore.operators.pages import DOCUMENTS
+from zonescore.operators.ranking import positions
 from zonescore.session import staged
 
 
@@ -122,3 +123,30 @@ def source_yield(manifest: DataFrame, landed: DataFrame, extracted: DataFrame, d
         *keys, "latest_at", "status", "market_rows", "declarations", "best_before",
         (nothing & (F.coalesce("best_before", F.lit(0)) > 0)).alias("stopped"),
     )
+
+
+def outages(pages: DataFrame) -> DataFrame:
+    """Per URL, every unbroken run of failed fetches: its start, end, length and last status.
+
+    Fetches are numbered per URL, and failed ones once more among themselves.
+    Both numbers grow alike within a run, so their difference names it, and a
+    URL with very many fetches is handled by many tasks.
+    """
+    slim = pages.select("url", "fetch_id", "fetched_at", "status", (~F.coalesce(_successful(), F.lit(False))).alias("is_failed"))
+    numbered = staged(positions(slim, [F.asc("fetched_at"), F.asc("fetch_id")], ["url"], "n"))
+    failures = positions(numbered.filter("is_failed").drop("is_failed"), [F.asc("n")], ["url"], "n_failed")
+    first, last = F.min(F.struct("n", "fetch_id", "fetched_at")), F.max(F.struct("n", "status"))
+    runs = failures.groupBy("url", (F.col("n") - F.col("n_failed")).alias("run")).agg(
+        first.alias("first"), last.alias("last"), F.count(F.lit(1)).alias("failed")
+    )
+    following = numbered.filter("NOT is_failed").select("url", (F.col("n") - 1).alias("before"), F.col("fetched_at").alias("ended_at"))
+    seconds = (F.unix_micros("ended_at") - F.unix_micros("first.fetched_at")) / 1e6
+    return runs.withColumn("before", F.col("last.n")).join(following, ["url", "before"], "left").select(
+        "url",
+        F.col("first.fetch_id").alias("first_fetch"),
+        F.col("first.fetched_at").alias("started_at"),
+        "ended_at",
+        "failed",
+        F.col("last.status").alias("last_status"),
+        (seconds / 3600).alias("hours"),
+    )

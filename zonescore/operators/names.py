@@ -58,3 +58,57 @@ def common_names(tables: dict[str, DataFrame]) -> DataFrame:
     return named.join(zones, ["common_city", "zone_fold"]).select(
         "city", "zone", "common_city", F.col("usual_zone").alias("common_zone"), *tables
     )
+
+
+def _codes(name: Column) -> Column:
+    """The words that tell numbered or lettered zones apart: those with a digit, or of a single letter."""
+    found = F.regexp_extract_all(name, F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    return F.array_join(F.filter(found, lambda w: w.rlike(r"\p{N}") | (F.char_length(w) == 1)), " ")
+
+
+def misspelt_names(common: DataFrame, most_edits: int = 2, characters_per_edit: int = 5) -> DataFrame:
+    """Pairs of zone names of one city that are within a few edits of each other.
+
+    ``common`` comes from ``common_names``. The name with fewer rows counts as
+    misspelt. Names whose numbers or single letters differ are different zones.
+
+    Cut into one piece more than there are edits, the shorter name keeps one
+    piece unchanged, and this stands in the longer name at nearly the same
+    place. So names meet by length, piece and place, never all with all.
+    """
+    rows = F.sum(F.col("declarations") + F.col("market") + F.col("history"))
+    names = common.groupBy(F.col("common_city").alias("city"), F.col("common_zone").alias("name")).agg(rows.alias("rows"))
+    fold = folded(F.col("name"))
+    names = names.withColumns({"fold": fold, "codes": _codes(fold), "size": F.char_length(fold)})
+    names = staged(names.filter(F.col("size") >= characters_per_edit))
+    pieces = most_edits + 1
+    start, end = (F.floor(F.col("length") * (F.col("piece") + i) / pieces).cast("int") for i in (0, 1))
+
+    def pieces_of(df: DataFrame, shift: Column) -> DataFrame:
+        df = df.withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(most_edits)))).withColumn("shift", shift)
+        df = df.withColumns({"at": start + F.col("shift"), "width": end - start})
+        df = df.filter((F.col("at") >= 0) & (F.col("at") + F.col("width") <= F.col("size")))
+        return df.withColumn("text", F.substring("fold", F.col("at") + 1, F.col("width"))).drop("shift", "at", "width", "size")
+
+    short = pieces_of(names.withColumn("length", F.col("size")), F.lit(0))
+    lengths = F.sequence(F.col("size") - most_edits, F.col("size"))
+    long = pieces_of(names.withColumn("length", F.explode(lengths)), F.explode(F.sequence(F.lit(-most_edits), F.lit(most_edits))))
+    long = long.withColumnsRenamed({"name": "other", "fold": "other_fold", "rows": "other_rows"})
+    pairs = short.join(long, ["city", "codes", "length", "piece", "text"]).filter(F.col("name") != F.col("other"))
+    # The same two names may share several pieces, and names of one length meet both ways.
+    one, other = F.struct("rows", F.col("name"), "fold"), F.struct(F.col("other_rows").alias("rows"), F.col("other").alias("name"), F.col("other_fold").alias("fold"))
+    fewer = (F.col("rows") < F.col("other_rows")) | ((F.col("rows") == F.col("other_rows")) & (F.col("name") > F.col("other")))
+    pairs = pairs.select("city", F.when(fewer, one).otherwise(other).alias("a"), F.when(fewer, other).otherwise(one).alias("b")).distinct()
+    shorter = F.least(F.char_length("a.fold"), F.char_length("b.fold"))
+    return (
+        pairs.withColumn("distance", F.levenshtein("a.fold", "b.fold", most_edits))
+        .filter((F.col("distance") >= 0) & (F.col("distance") * characters_per_edit <= shorter))
+        .select(
+            "city",
+            F.col("a.name").alias("misspelt"),
+            F.col("b.name").alias("likely"),
+            "distance",
+            F.col("a.rows").alias("misspelt_rows"),
+            F.col("b.rows").alias("likely_rows"),
+        )
+    )

@@ -234,3 +234,58 @@ SELECT l.city, count(*) AS market_rows,
 FROM ({_LOOKUP}) l LEFT JOIN (SELECT DISTINCT city FROM ({CLEANED_DECLARATIONS})) c ON l.city = c.city
 GROUP BY l.city
 """
+
+NEARBY_DECLARATIONS = f"""
+WITH points AS (
+  SELECT * FROM ({CLEANED_DECLARATIONS}) WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+), market AS ({CLEANED_MARKET}
+), cities AS (SELECT city, median(lat) AS lat, median(lon) AS lon FROM points GROUP BY city
+), zones AS (SELECT city, zone, median(lat) AS lat, median(lon) AS lon FROM points GROUP BY city, zone
+), places AS (
+  SELECT DISTINCT m.city, m.zone, coalesce(z.lat, c.lat) AS lat, coalesce(z.lon, c.lon) AS lon
+  FROM market m JOIN cities c ON c.city = m.city LEFT JOIN zones z ON z.city = m.city AND z.zone = m.zone
+), pairs AS (
+  SELECT q.city, q.zone, p.infra_impact_score AS impact,
+         2 * 6371 * asin(sqrt(pow(sin(radians(q.lat - p.lat) / 2), 2)
+           + cos(radians(q.lat)) * cos(radians(p.lat)) * pow(sin(radians(q.lon - p.lon) / 2), 2))) AS km
+  FROM places q, points p
+), around AS (
+  SELECT city, zone, count(*) AS nearby, sum(impact * (1 - km / 5)) / nullif(sum(1 - km / 5), 0) AS nearby_impact
+  FROM pairs WHERE km <= 5 GROUP BY city, zone
+)
+SELECT m.city, m.zone, m.price_psf_current, q.lat, q.lon, coalesce(a.nearby, 0) AS nearby, a.nearby_impact
+FROM market m JOIN places q ON q.city = m.city AND q.zone = m.zone
+LEFT JOIN around a ON a.city = m.city AND a.zone = m.zone
+"""
+
+FETCH_OUTAGES = """
+WITH fetches AS (
+  SELECT url, fetch_id, fetched_at, status, coalesce(status < 400 AND html <> '', false) AS good,
+         row_number() OVER w AS n, count(*) FILTER (WHERE coalesce(status < 400 AND html <> '', false)) OVER w AS run
+  FROM landed_pages WINDOW w AS (PARTITION BY url ORDER BY fetched_at, fetch_id)
+), runs AS (
+  SELECT url, run, arg_min(fetch_id, n) AS first_fetch, min(fetched_at) AS started_at, count(*) AS failed,
+         arg_max(status, n) AS last_status
+  FROM fetches WHERE NOT good GROUP BY url, run
+)
+SELECT r.url, first_fetch, started_at, f.fetched_at AS ended_at, failed, last_status,
+       (epoch_us(f.fetched_at) - epoch_us(started_at)) / 3600e6 AS hours
+FROM runs r LEFT JOIN fetches f ON f.good AND f.url = r.url AND f.run = r.run + 1
+"""
+
+SCORE_SPANS = """
+WITH versions AS (
+  SELECT published_at, row_number() OVER (ORDER BY published_at) AS v, lead(published_at) OVER (ORDER BY published_at) AS next_at
+  FROM (SELECT DISTINCT published_at FROM score_versions)
+), scores AS (
+  SELECT city, zone, v, next_at, published_at, round(avg(growth_velocity_score), 9) AS score
+  FROM score_versions JOIN versions USING (published_at)
+  WHERE growth_velocity_score IS NOT NULL AND NOT isnan(growth_velocity_score) GROUP BY ALL
+), numbered AS (
+  -- Within a span, the version grows by one for each row of the same score.
+  SELECT *, v - row_number() OVER (PARTITION BY city, zone, score ORDER BY v) AS span FROM scores
+)
+SELECT city, zone, min(published_at) AS valid_from, arg_max(coalesce(next_at, 'infinity'), v) AS until,
+       CASE WHEN until <> 'infinity' THEN until END AS valid_to, score, count(*) AS versions
+FROM numbered GROUP BY city, zone, score, span
+"""
