@@ -5,6 +5,9 @@ into ``e`` + 1 pieces, so a copy within that budget has at least one piece
 unchanged. Exact piece hits are looked up for every position of every text,
 and the text around each hit is verified with Myers' bit-parallel edit
 distance. Case of A-Z and the kind of white space don't count as edits.
+
+Short items leave no room for edits. An Aho-Corasick automaton finds them all
+in one pass, and they count where no letter or digit touches them.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +27,15 @@ from zonescore.llm.tables import documents
 
 #: One edit is allowed for so many bytes of an item.
 BYTES_PER_EDIT = 20
-#: Shorter items are no evidence of a leak and match nothing.
-SHORTEST_ITEM = 40
+#: Items of fewer bytes must occur exactly, as whole words.
+LEAST_EDITED = 40
 #: Benchmark bytes searched for in one pass over the documents; a larger benchmark takes several.
 PASS_BYTES = 16 << 20
 
 _PLAIN = LOWER.copy()
 _PLAIN[IS_BLANK] = 32
+#: Bytes of letters and digits; those of all characters beyond ASCII are taken for such.
+_IN_WORD = np.array([i >= 128 or chr(i).isalnum() for i in range(256)])
 
 
 @dataclass
@@ -42,6 +48,7 @@ class Pieces:
     item: np.ndarray
     offset: np.ndarray
     length: np.ndarray
+    short: ahocorasick.Automaton | None
 
 
 def plain(text: bytes) -> bytes:
@@ -50,7 +57,12 @@ def plain(text: bytes) -> bytes:
 
 def pieces_of(items: list[tuple[int, bytes]], bytes_per_edit: int) -> Pieces:
     found = []
+    short = ahocorasick.Automaton()
     for number, (_, text) in enumerate(items):
+        if len(text) < LEAST_EDITED:
+            # Items that differ only in their id share a text.
+            short.add_word(text.decode("latin-1"), [*short.get(text.decode("latin-1"), []), number])
+            continue
         count = len(text) // bytes_per_edit + 1
         cuts = [len(text) * i // count for i in range(count + 1)]
         found += [(number, a, b - a) for a, b in zip(cuts, cuts[1:])]
@@ -59,7 +71,19 @@ def pieces_of(items: list[tuple[int, bytes]], bytes_per_edit: int) -> Pieces:
     heads = b"".join(items[i][1][a : a + size] for i, a in zip(item, offset))
     codes = mixed(rolling(BYTE_CODES[np.frombuffer(heads, np.uint8)], size)[::size]) if len(item) else np.zeros(0, np.uint64)
     order = np.argsort(codes, kind="stable")
-    return Pieces(items, size, codes[order], item[order], offset[order], length[order])
+    short.make_automaton()
+    return Pieces(items, size, codes[order], item[order], offset[order], length[order], short if len(short) else None)
+
+
+def _exact(block: Block, whole: bytes, pieces: Pieces) -> Iterator[tuple[int, int, int]]:
+    """(text, item, start) of each short item that stands in a text as whole words."""
+    inside = _IN_WORD[block.data]
+    for last, numbers in pieces.short.iter(whole.decode("latin-1")):
+        start, end = last + 1 - len(pieces.items[numbers[0]][1]), last + 1
+        text = int(block.text_of(last))
+        begin, stop = int(block.bounds[text]), int(block.bounds[text + 1])
+        if start >= begin and not (start > begin and inside[start - 1]) and not (end < stop and inside[end]):
+            yield from ((text, number, start - begin) for number in numbers)
 
 
 def edit_distance(item: bytes, text: bytes) -> int:
@@ -95,6 +119,9 @@ def leaks(block: Block, pieces: Pieces, bytes_per_edit: int) -> dict[tuple[int,
     low, high = np.searchsorted(pieces.codes, codes[at], "left"), np.searchsorted(pieces.codes, codes[at], "right")
     at, low, high = at[high > low], low[high > low], high[high > low]
     whole, out, tried = data.tobytes(), {}, set()
+    if pieces.short:
+        for text, number, start in _exact(block, whole, pieces):
+            out.setdefault((text, number), (0, start))
     for place, text, first, last in zip(at.tolist(), block.text_of(at).tolist(), low.tolist(), high.tolist()):
         begin, end = int(block.bounds[text]), int(block.bounds[text + 1])
         for piece in range(first, last):
@@ -116,14 +143,16 @@ def leaks(block: Block, pieces: Pieces, bytes_per_edit: int) -> dict[tuple[int,
 
 def _passes(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple[int, bytes]]]:
     """The benchmark's distinct items, a bounded number of bytes at a time."""
-    items = texts(benchmark, item_col, text_col).filter(F.octet_length("text") >= SHORTEST_ITEM)
+    items = texts(benchmark, item_col, text_col).filter(F.octet_length("text") > 0)
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = total // PASS_BYTES + 1
     for number in range(count):
         own = items.filter(F.pmod(F.xxhash64("text"), F.lit(count)) == number).distinct().collect()
         if own:
             rows = sorted((NO_ID if r.id is None else r.id, plain(bytes(r.text))) for r in own)
-            yield [(int(i), text) for i, text in rows]
+            # A short item's blanks at the ends are no part of its words.
+            rows = [(int(i), text if len(text) >= LEAST_EDITED else text.strip()) for i, text in rows]
+            yield [row for row in rows if row[1]]
 
 
 def benchmark_leaks(
@@ -138,8 +167,9 @@ def benchmark_leaks(
 
     Returns ``id_col``, ``item_col``, ``edits`` (fewest edits of any copy) and
     ``at`` (the byte where it starts, within the budget). Null and empty texts
-    hold nothing; items under 40 bytes match nothing; null ids stay null.
-    Repeated rows and items are each reported. Other columns aren't read.
+    hold nothing, and such items match nothing. Items under 40 bytes match
+    exactly, as whole words. Null ids stay null. Repeated documents are each
+    reported, repeated rows of the benchmark once. Other columns aren't read.
     """
     spark = docs.sparkSession
     found = spark.createDataFrame([], "id long, item long, edits long, at long")

@@ -4,7 +4,8 @@ A log-template tree sorts lines into leaves by token count and leading tokens,
 where a token with a digit counts as a variable field. A leaf has many templates:
 each line's own, which keeps the tokens that recur at their place in the leaf, and
 one with the tokens that most lines of the leaf have. All other places are
-variable fields. Lines that agree with a template are counted by document; where
+variable fields. A template is one only if it keeps most of the tokens after the
+leading ones: these are equal in all lines of a leaf and prove nothing. Lines that agree with a template are counted by document; where
 they recur, they go from all but the first document.
 
 Leaves are never gathered: templates come from counts per leaf, place and token.
@@ -47,14 +48,20 @@ def _templates(shared: DataFrame, least: int) -> DataFrame:
     lines = wordings.groupBy("leaf").agg(F.sum("n").alias("all"))
     usual = 2 * F.col("count") > F.col("all")
     common = stored(counts.join(lines, "leaf").select("leaf", "place", "token", "count", usual.alias("usual")).filter(F.col("usual") | (F.col("count") >= least)))
-    constant = common.filter("usual").groupBy("leaf").agg(F.count(F.lit(1)).alias("constant"))
+    free = F.col("place") >= LEADING
+    constant = common.filter("usual").groupBy("leaf").agg(F.count(F.lit(1)).alias("constant"), F.count_if(free).alias("constant_free"))
     kept = placed.join(common, ["leaf", "place", "token"]).groupBy("leaf", "wording").agg(
         F.first("size").alias("size"),
         F.sort_array(F.collect_list(F.struct("place", "token"))).alias("own"),
+        F.count_if(free).alias("own_free"),
         F.count_if("usual").alias("agreeing"),
     )
-    own = F.when(2 * F.size("own") > F.col("size"), F.xxhash64("own"))
-    most = F.when((F.col("agreeing") == F.col("constant")) & (2 * F.col("constant") > F.col("size")), F.lit(0).cast("long"))
+    open_places = F.col("size") - LEADING
+    own = F.when(2 * F.col("own_free") > open_places, F.xxhash64("own"))
+    most = F.when((F.col("agreeing") == F.col("constant")) & (2 * F.col("constant_free") > open_places), F.lit(0).cast("long"))
+    # Lines below the least number of tokens share a leaf only if they are equal.
+    exact = F.when(F.col("size") < LEAST_TOKENS, F.lit(0).cast("long"))
+    own, most = F.coalesce(exact, own), F.when(exact.isNull(), most)
     return kept.join(constant, "leaf", "left").select("leaf", "wording", F.array_compact(F.array(own, most)).alias("templates"))
 
 

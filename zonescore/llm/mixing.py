@@ -58,20 +58,46 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
     return np.concatenate((split_quotas(chosen, left, rng), split_quotas(quotas - chosen, shards - left, rng)))
 
 
+def fitted_times(sizes: np.ndarray, target: float) -> np.ndarray:
+    """How often to take each block so that their words come as near to ``target`` as can be found.
+
+    All blocks are taken in whole passes, then in order while they fit. After
+    that, blocks are added, dropped or exchanged one at a time, always by the
+    change that leaves least.
+    """
+    total = int(sizes.sum())
+    passes = min(MOST_REPEATS, int(target // total)) if total else 0
+    times, left = np.full(len(sizes), passes), target - passes * total
+    for i, n in enumerate(sizes):
+        if passes < MOST_REPEATS and 0 < n <= left:
+            times[i] += 1
+            left -= n
+    order = np.argsort(sizes, kind="stable")
+    while len(sizes):
+        # A place for no block at all makes additions and removals exchanges too.
+        more = np.concatenate((order[(times[order] < MOST_REPEATS) & (sizes[order] > 0)], [-1]))
+        less = np.concatenate(([-1], order[(times[order] > 0) & (sizes[order] > 0)]))
+        gain, loss = np.where(more < 0, 0, sizes[more]), np.where(less < 0, 0, sizes[less])
+        # For each block to add, the block to drop whose size comes next to what would be too much.
+        at = np.searchsorted(loss, gain - left)
+        near = np.stack((np.maximum(at - 1, 0), np.minimum(at, len(loss) - 1)))
+        rest = np.abs(left - gain + loss[near])
+        which, best = np.unravel_index(np.argmin(rest), rest.shape)
+        if rest[which, best] >= abs(left):
+            return times
+        add, drop = more[best], less[near[which, best]]
+        times[add] += add >= 0
+        times[drop] -= drop >= 0
+        left += loss[near[which, best]] - gain[best]
+    return times
+
+
 def _draws(blocks: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Per source, how often each block is taken: whole passes, then a random choice that fills the rest."""
+    """Per source, how often each block is taken."""
 
     def choose(own: pd.DataFrame) -> pd.DataFrame:
         own = own.sort_values(["luck", "block"]).reset_index(drop=True)
-        size = int(own["words"].sum())
-        target = float(own["target"].iloc[0])
-        passes = int(target // size) if size else 0
-        left, times = target - passes * size, np.full(len(own), passes)
-        for i, n in enumerate(own["words"]):
-            # Within half a block of the end is near enough, and no closer choice is left.
-            if passes < MOST_REPEATS and 0 < n <= left:
-                times[i] += 1
-                left -= n
+        times = fitted_times(own["words"].to_numpy(), float(own["target"].iloc[0]))
         return pd.DataFrame({"number": own["number"], "block": own["block"], "luck": own["luck"], "times": times})
 
     return blocks.join(wanted, "number").groupBy("number").applyInPandas(choose, "number long, block long, luck long, times long")
@@ -92,7 +118,7 @@ def mixture(
     (its source's words in the mix), ``times`` (0 to 3) and ``shards`` (one per
     time taken). The mix is as large as the corpus. ``weigh`` gets the sources
     by code point, a null source last. Null and empty texts have no words and
-    are never taken; repeated rows are taken together. A column named ``mix``
+    are never taken; repeated rows, and rows of one source without an id, are taken together. A column named ``mix``
     is replaced. Reruns with the same seed agree.
     """
     spark = docs.sparkSession

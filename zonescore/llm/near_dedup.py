@@ -10,7 +10,8 @@ A node that is still large holds a large group of similar documents and chooses
 one place only, so the number of branches stays bounded however large the group
 is. Its most central documents are first compared with all others there: copies
 of one text that were each changed elsewhere resemble that text, not each other,
-and would lose sight of it in the branches.
+and would lose sight of it in the branches. Documents that clearly resemble the same
+central ones form a group, and later looks pass over pairs within a group.
 Pairs that look similar are then confirmed on their full shingle sets.
 
 Documents with equal sets enter the trees once. In a node, each document is
@@ -29,10 +30,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonescore.llm.components import components
 from zonescore.llm.exchange import NO_ID, part_count, texts
 from zonescore.llm.hashing import Block, blocks, mixed, planes, rolling, spread, unplaned, word_spans
 from zonescore.llm.tables import documents, stored
+from zonescore.operators.components import components
 
 #: Places of a signature. The share of equal ones estimates similarity to about 0.04.
 PLACES = 128
@@ -207,8 +208,8 @@ def _hubs(large: DataFrame, signatures: DataFrame) -> DataFrame:
     # Stored, so that the window keeps the nearest of each part before a node's documents meet.
     scored = stored(large.join(centre, "node").select("node", "id", distance.alias("distance")))
     hubs = scored.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= HUBS).join(signatures, "id")
-    hubs = hubs.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("place", "id", "signature"))).alias("hubs"))
-    return hubs.select("node", F.col("hubs.id").alias("hub_ids"), F.col("hubs.signature").alias("hub_signatures"))
+    hubs = hubs.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("place", "id", "signature", "group"))).alias("hubs"))
+    return hubs.select("node", *[F.col(f"hubs.{c}").alias(f"hub_{c}s") for c in ("id", "signature", "group")])
 
 
 def _compare_hubs(similarity: float):
@@ -216,7 +217,8 @@ def _compare_hubs(similarity: float):
 
     Hubs that clearly resemble an earlier hub form a class with it, and are
     paired with each other. A document that clearly resembles one of a class
-    is linked to all of it by that pair, so the others are left out.
+    is linked to all of it by that pair, so the others are left out. So are
+    hubs of the document's own group. Each pair says whether it is clear.
     """
     # Three standard errors above the threshold are clear.
     least, sure = similarity - MARGIN, similarity + 0.75 * MARGIN
@@ -237,12 +239,14 @@ def _compare_hubs(similarity: float):
             # A better hub of the same class that is clearly similar makes a pair needless.
             better = (first[:, :, None] == first[:, None]) & (rank[:, None] < rank[:, :, None]) & (alike >= sure * PLACES)[:, None]
             keep &= own.any(axis=1)[:, None] | ~better.any(axis=2)
+            groups = batch.column("hub_groups").flatten().to_numpy().reshape(-1, HUBS)
+            keep &= groups != batch.column("group").to_numpy()[:, None]
             row, hub = np.nonzero(keep)
             # One hub links most documents; the others matter only where it doesn't.
             rank = np.where(rank > 0, rank + 1, 0)[row, hub]
             one, other = ids[row], hubs[row, hub]
-            columns = (np.minimum(one, other), np.maximum(one, other), rank)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b", "rank"])
+            columns = (np.minimum(one, other), np.maximum(one, other), rank, alike[row, hub] >= sure * PLACES)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b", "rank", "clear"])
 
     return compare
 
@@ -250,9 +254,10 @@ def _compare_hubs(similarity: float):
 def _candidates(reps: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) that share a node and look similar, with their best rank; and the nodes that have more pairs."""
     parts = part_count(reps)
-    signatures = reps.select("id", "signature", *BITS)
-    members = signatures.mapInArrow(_roots, "node long, id long")
-    pairs = crowded = None
+    signed = reps.select("id", "signature", *BITS)
+    signatures = signed.withColumn("group", F.col("id"))
+    members = signed.mapInArrow(_roots, "node long, id long")
+    pairs = crowded = clear = None
     for look in range(LOOKS):
         members = stored(members)
         sizes = members.groupBy("node").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
@@ -268,16 +273,21 @@ def _candidates(reps: DataFrame, similarity: float) -> tuple[DataFrame, DataFram
             small.withColumn("part", F.pmod("node", F.lit(parts)))
             .groupBy("part")
             .applyInArrow(_compare(similarity - MARGIN, SMALL_NODE), "a long, b long, rank long")
+            .withColumn("clear", F.lit(False))
         )
         if not done:
-            central = large.select("node", "id", "signature").join(stored(_hubs(large, signatures)), "node")
-            near = near.union(central.mapInArrow(_compare_hubs(similarity), "a long, b long, rank long"))
+            central = large.select("node", "id", "signature", "group").join(stored(_hubs(large, signatures)), "node")
+            near = near.union(central.mapInArrow(_compare_hubs(similarity), "a long, b long, rank long, clear boolean"))
         # Stored look by look, so that no plan grows with the number of looks.
         near = stored(near)
         pairs = near if pairs is None else pairs.union(near)
         if last:
             break
         members = large.select("node", "id", "size", "signature").mapInArrow(_children, "node long, id long")
+        found = near.filter("clear").select("a", "b")
+        clear = found if clear is None else clear.union(found)
+        names = components(clear, stored).select(F.col("node").alias("id"), "component")
+        signatures = signed.join(names, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
     return stored(pairs.groupBy("a", "b").agg(F.min("rank").alias("rank"))), crowded
 
 
@@ -364,7 +374,7 @@ def near_duplicates(
     full = _sets_of(candidates, read, shingle)
     # The most similar partners link most of a group; then only pairs between groups are open.
     links = stored(_confirmed(candidates.filter("rank < 2"), full, similarity))
-    names = components(links)
+    names = components(links, stored)
     one = names.select(F.col("node").alias("a"), F.col("component").alias("group_a"))
     other = names.select(F.col("node").alias("b"), F.col("component").alias("group_b"))
     between = (
@@ -375,12 +385,12 @@ def near_duplicates(
     )
     more = stored(_confirmed(between, full, similarity))
     links = links.union(more)
-    names = components(links)
+    names = components(links, stored)
     # Members of two tight groups rank each other low, however many links there are between the groups.
     untried = _between_groups(crowded, names, similarity).join(candidates, ["a", "b"], "left_anti")
     last = stored(_confirmed(untried, full, similarity))
     if not last.isEmpty():
-        names = components(links.union(last))
+        names = components(links.union(last), stored)
     named = reps.select(*sets, F.col("id").alias("node")).join(names, "node", "left")
     named = named.select(*sets, F.coalesce("component", "node").alias("component"))
     result = signed.select("id", *sets).join(named, sets, "left")
