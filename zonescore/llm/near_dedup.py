@@ -10,8 +10,9 @@ A node that is still large holds a large group of similar documents and chooses
 one place only, so the number of branches stays bounded however large the group
 is. Its most central documents are first compared with all others there: copies
 of one text that were each changed elsewhere resemble that text, not each other,
-and would lose sight of it in the branches. Documents that clearly resemble the same
-central ones form a group, and later looks pass over pairs within a group.
+and would lose sight of it in the branches. Each document is first confirmed with the
+one it resembles most; after that, only pairs between different groups matter, in
+the same look and in later ones.
 Pairs that look similar are then confirmed on their full shingle sets.
 
 Documents with equal sets enter the trees once. In a node, each document is
@@ -207,57 +208,76 @@ def _hubs(large: DataFrame, signatures: DataFrame) -> DataFrame:
     nearest = Window.partitionBy("node").orderBy("distance", "id")
     # Stored, so that the window keeps the nearest of each part before a node's documents meet.
     scored = stored(large.join(centre, "node").select("node", "id", distance.alias("distance")))
-    hubs = scored.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= HUBS).join(signatures, "id")
-    hubs = hubs.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("place", "id", "signature", "group"))).alias("hubs"))
-    return hubs.select("node", *[F.col(f"hubs.{c}").alias(f"hub_{c}s") for c in ("id", "signature", "group")])
+    hubs = scored.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= HUBS).join(signatures.select("id", "signature"), "id")
+    hubs = hubs.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("place", "id", "signature"))).alias("hubs"))
+    return hubs.select("node", F.col("hubs.id").alias("hub_ids"), F.col("hubs.signature").alias("hub_signatures"))
 
 
-def _compare_hubs(similarity: float):
-    """Pair every document with the similar ones among its node's hubs.
-
-    Hubs that clearly resemble an earlier hub form a class with it, and are
-    paired with each other. A document that clearly resembles one of a class
-    is linked to all of it by that pair, so the others are left out. So are
-    hubs of the document's own group. Each pair says whether it is clear.
-    """
-    # Three standard errors above the threshold are clear.
-    least, sure = similarity - MARGIN, similarity + 0.75 * MARGIN
+def _compare_hubs(similarity: float, nearest: bool):
+    """Pair every document with the similar ones among its node's hubs that are in other groups, or the nearest of these."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, hubs = batch.column("id").to_numpy(), batch.column("hub_ids").flatten().to_numpy().reshape(-1, HUBS)
+            ids, group = batch.column("id").to_numpy(), batch.column("group").to_numpy()
+            hubs, groups = (batch.column(c).flatten().to_numpy().reshape(-1, HUBS) for c in ("hub_ids", "hub_groups"))
             theirs = _tokens(batch.column("hub_signatures").flatten()).reshape(-1, HUBS, PLACES)
             alike = np.count_nonzero(_tokens(batch.column("signature"))[:, None] == theirs, axis=2)
-            # All rows of a node have the same hubs.
-            _, at, node = np.unique(batch.column("node").to_numpy(), return_index=True, return_inverse=True)
-            among = np.count_nonzero(theirs[at][:, :, None] == theirs[at][:, None], axis=3)
-            first = np.argmax(among >= sure * PLACES, axis=2)[node]
-            own = hubs == ids[:, None]
-            alike[own] = -1
-            rank = np.argsort(np.argsort(-alike, axis=1, kind="stable"), axis=1)
-            keep = alike >= least * PLACES
-            # A better hub of the same class that is clearly similar makes a pair needless.
-            better = (first[:, :, None] == first[:, None]) & (rank[:, None] < rank[:, :, None]) & (alike >= sure * PLACES)[:, None]
-            keep &= own.any(axis=1)[:, None] | ~better.any(axis=2)
-            groups = batch.column("hub_groups").flatten().to_numpy().reshape(-1, HUBS)
-            keep &= groups != batch.column("group").to_numpy()[:, None]
+            alike[groups == group[:, None]] = -1
+            keep = alike >= (similarity - MARGIN) * PLACES
+            if nearest:
+                keep &= np.arange(HUBS) == np.argmax(alike, axis=1)[:, None]
             row, hub = np.nonzero(keep)
-            # One hub links most documents; the others matter only where it doesn't.
-            rank = np.where(rank > 0, rank + 1, 0)[row, hub]
             one, other = ids[row], hubs[row, hub]
-            columns = (np.minimum(one, other), np.maximum(one, other), rank, alike[row, hub] >= sure * PLACES)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b", "rank", "clear"])
+            columns = [pa.array(c) for c in (np.minimum(one, other), np.maximum(one, other))]
+            yield pa.RecordBatch.from_arrays(columns, names=["a", "b"])
 
     return compare
 
 
-def _candidates(reps: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+class _Groups:
+    """Groups of documents in large nodes, as far as links are confirmed."""
+
+    def __init__(self, reps: DataFrame, read: DataFrame, shingle: int, similarity: float):
+        self.signed, self.read, self.shingle, self.similarity = reps.select("id", "signature", *BITS), read, shingle, similarity
+        self.signatures = self.signed.withColumn("group", F.col("id"))
+        self.links = self.sets = None
+
+    def join(self, pairs: DataFrame) -> None:
+        """Put documents that ``pairs`` link into one group."""
+        if self.sets is None:
+            # The first look's large nodes hold all documents of later ones.
+            self.sets = _sets_of(pairs, self.read, self.shingle)
+        links = stored(_confirmed(pairs, self.sets, self.similarity))
+        if links.isEmpty():
+            return
+        self.links = links if self.links is None else self.links.union(links)
+        names = components(self.links, stored).select(F.col("node").alias("id"), "component")
+        self.signatures = self.signed.join(names, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+
+    def pairs_with_hubs(self, large: DataFrame) -> DataFrame:
+        """Pairs of documents and central ones of their nodes, one for each that finds a group, then all between groups."""
+        hubs = stored(_hubs(large, self.signatures))
+
+        def compared(nearest: bool) -> DataFrame:
+            group = self.signatures.select("id", "group")
+            own = hubs.select("node", F.posexplode("hub_ids").alias("place", "id")).join(group, "id").groupBy("node")
+            own = stored(own.agg(F.sort_array(F.collect_list(F.struct("place", "group")))["group"].alias("hub_groups")))
+            central = large.select("node", "id", "signature").join(group, "id").join(hubs.join(own, "node"), "node")
+            return central.mapInArrow(_compare_hubs(self.similarity, nearest), "a long, b long")
+
+        first = stored(compared(True).distinct())
+        if first.isEmpty():
+            return first.withColumn("rank", F.lit(0).cast("long"))
+        self.join(first)
+        return first.withColumn("rank", F.lit(0).cast("long")).union(compared(False).withColumn("rank", F.lit(1).cast("long")))
+
+
+def _candidates(reps: DataFrame, similarity: float, groups: _Groups) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) that share a node and look similar, with their best rank; and the nodes that have more pairs."""
     parts = part_count(reps)
-    signed = reps.select("id", "signature", *BITS)
-    signatures = signed.withColumn("group", F.col("id"))
-    members = signed.mapInArrow(_roots, "node long, id long")
-    pairs = crowded = clear = None
+    signatures = reps.select("id", "signature", *BITS)
+    members = signatures.mapInArrow(_roots, "node long, id long")
+    pairs = crowded = None
     for look in range(LOOKS):
         members = stored(members)
         sizes = members.groupBy("node").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
@@ -273,21 +293,15 @@ def _candidates(reps: DataFrame, similarity: float) -> tuple[DataFrame, DataFram
             small.withColumn("part", F.pmod("node", F.lit(parts)))
             .groupBy("part")
             .applyInArrow(_compare(similarity - MARGIN, SMALL_NODE), "a long, b long, rank long")
-            .withColumn("clear", F.lit(False))
         )
         if not done:
-            central = large.select("node", "id", "signature", "group").join(stored(_hubs(large, signatures)), "node")
-            near = near.union(central.mapInArrow(_compare_hubs(similarity), "a long, b long, rank long, clear boolean"))
+            near = near.union(groups.pairs_with_hubs(large.select("node", "id", "signature", *BITS)))
         # Stored look by look, so that no plan grows with the number of looks.
         near = stored(near)
         pairs = near if pairs is None else pairs.union(near)
         if last:
             break
         members = large.select("node", "id", "size", "signature").mapInArrow(_children, "node long, id long")
-        found = near.filter("clear").select("a", "b")
-        clear = found if clear is None else clear.union(found)
-        names = components(clear, stored).select(F.col("node").alias("id"), "component")
-        signatures = signed.join(names, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
     return stored(pairs.groupBy("a", "b").agg(F.min("rank").alias("rank"))), crowded
 
 
@@ -370,7 +384,7 @@ def near_duplicates(
     )
     same = [F.first(c).alias(c) for c in ("signature", *BITS)]
     reps = stored(signed.filter("n_shingles > 0").groupBy(*sets).agg(F.min("id").alias("id"), *same))
-    candidates, crowded = _candidates(reps, similarity)
+    candidates, crowded = _candidates(reps, similarity, _Groups(reps, read, shingle, similarity))
     full = _sets_of(candidates, read, shingle)
     # The most similar partners link most of a group; then only pairs between groups are open.
     links = stored(_confirmed(candidates.filter("rank < 2"), full, similarity))

@@ -39,7 +39,7 @@ from zonescore.llm.hashing import planes, spread, unplaned
 from zonescore.llm.tables import documents, stored
 
 #: Text bytes whose stretches share one table, and text bytes handled at a time.
-BLOCK_BYTES, SLICE_BYTES = 32 << 20, 4 << 20
+BLOCK_BYTES, SLICE_BYTES = 16 << 20, 2 << 20
 #: Where byte-level tokenizers of this kind split a text before they merge bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -162,7 +162,7 @@ def _documents_with(pairs: int, pair_at: np.ndarray, pairs_of: np.ndarray, texts
     for low in range(0, len(texts), 256):
         some = texts[low : low + 256]
         of = np.repeat(np.arange(len(some)), list(map(len, some)))
-        key = np.unique(of * len(pairs_of) + np.concatenate(some))
+        key = np.unique(of * len(pairs_of) + np.concatenate(some).astype(np.int64))
         of, stretch = key // len(pairs_of), key % len(pairs_of)
         size = pairs_of[stretch]
         links = pair_at[spread((np.cumsum(pairs_of) - pairs_of)[stretch], size)]
@@ -185,13 +185,13 @@ class _Block:
         counts, sound = np.concatenate(own.counts), np.concatenate(own.sound)
         own.counts, own.sound = [counts], [sound]
         for doc_id, parts in zip(ids, cut):
-            at = np.fromiter(map(own.number.__getitem__, parts), np.int64, len(parts))
+            at = np.fromiter(map(own.number.__getitem__, parts), np.uint32, len(parts))
             if not sound[at].all():
                 at = at[:0]
             groups = "".join(map(own.groups.__getitem__, at.tolist()))[:-1]
             if self.hashed and len(at):
                 groups = hashlib.sha256(groups.encode()).hexdigest()
-            self.rows.append((doc_id, *counts[at].sum(axis=0).tolist(), groups, planes(at.astype(np.uint32), 3)))
+            self.rows.append((doc_id, *counts[at].sum(axis=0).tolist(), groups, planes(at, 3)))
             self.texts.append(at)
 
     def tables(self) -> Iterator[pa.RecordBatch]:
