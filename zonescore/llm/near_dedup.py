@@ -10,9 +10,9 @@ A node that is still large holds a large group of similar documents and chooses
 one place only, so the number of branches stays bounded however large the group
 is. Its most central documents are first compared with all others there: copies
 of one text that were each changed elsewhere resemble that text, not each other,
-and would lose sight of it in the branches. Each document is first confirmed with the
-one it resembles most; after that, only pairs between different groups matter, in
-the same look and in later ones.
+and would lose sight of it in the branches. In the first look, each document is
+confirmed with the one it resembles most; after that, only pairs between
+different groups matter, in that look and in later ones.
 Pairs that look similar are then confirmed on their full shingle sets.
 
 Documents with equal sets enter the trees once. In a node, each document is
@@ -235,41 +235,33 @@ def _compare_hubs(similarity: float, nearest: bool):
 
 
 class _Groups:
-    """Groups of documents in large nodes, as far as links are confirmed."""
+    """Groups of documents in large nodes, as far as links were confirmed in the first look."""
 
     def __init__(self, reps: DataFrame, read: DataFrame, shingle: int, similarity: float):
-        self.signed, self.read, self.shingle, self.similarity = reps.select("id", "signature", *BITS), read, shingle, similarity
-        self.signatures = self.signed.withColumn("group", F.col("id"))
-        self.links = self.sets = None
-
-    def join(self, pairs: DataFrame) -> None:
-        """Put documents that ``pairs`` link into one group."""
-        if self.sets is None:
-            # The first look's large nodes hold all documents of later ones.
-            self.sets = _sets_of(pairs, self.read, self.shingle)
-        links = stored(_confirmed(pairs, self.sets, self.similarity))
-        if links.isEmpty():
-            return
-        self.links = links if self.links is None else self.links.union(links)
-        names = components(self.links, stored).select(F.col("node").alias("id"), "component")
-        self.signatures = self.signed.join(names, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+        self.read, self.shingle, self.similarity = read, shingle, similarity
+        self.signatures = reps.select("id", "signature")
+        self.names: DataFrame | None = None
 
     def pairs_with_hubs(self, large: DataFrame) -> DataFrame:
-        """Pairs of documents and central ones of their nodes, one for each that finds a group, then all between groups."""
+        """Pairs of documents and central ones of their nodes that are similar but in different groups."""
         hubs = stored(_hubs(large, self.signatures))
-
-        def compared(nearest: bool) -> DataFrame:
-            group = self.signatures.select("id", "group")
-            own = hubs.select("node", F.posexplode("hub_ids").alias("place", "id")).join(group, "id").groupBy("node")
-            own = stored(own.agg(F.sort_array(F.collect_list(F.struct("place", "group")))["group"].alias("hub_groups")))
-            central = large.select("node", "id", "signature").join(group, "id").join(hubs.join(own, "node"), "node")
-            return central.mapInArrow(_compare_hubs(self.similarity, nearest), "a long, b long")
-
-        first = stored(compared(True).distinct())
-        if first.isEmpty():
-            return first.withColumn("rank", F.lit(0).cast("long"))
-        self.join(first)
-        return first.withColumn("rank", F.lit(0).cast("long")).union(compared(False).withColumn("rank", F.lit(1).cast("long")))
+        large = large.select("node", "id", "signature")
+        if self.names is not None:
+            return self._compared(large, hubs, False)
+        # At first every document is a group of its own.
+        self.names = self.signatures.limit(0).select("id", F.col("id").alias("group"))
+        first = stored(self._compared(large, hubs, True).drop("rank").distinct())
+        links = stored(_confirmed(first, _sets_of(first, self.read, self.shingle), self.similarity))
+        self.names = components(links, stored).select(F.col("node").alias("id"), F.col("component").alias("group"))
+        return first.withColumn("rank", F.lit(0).cast("long")).union(self._compared(large, hubs, False))
+
+    def _compared(self, large: DataFrame, hubs: DataFrame, nearest: bool) -> DataFrame:
+        group = F.coalesce("group", "id").alias("group")
+        own = hubs.select("node", F.posexplode("hub_ids").alias("place", "id")).join(self.names, "id", "left")
+        own = own.select("node", F.struct("place", group).alias("of")).groupBy("node").agg(F.sort_array(F.collect_list("of"))["group"].alias("hub_groups"))
+        central = large.join(self.names, "id", "left").select("node", "id", "signature", group).join(stored(hubs.join(own, "node")), "node")
+        found = central.mapInArrow(_compare_hubs(self.similarity, nearest), "a long, b long")
+        return found.withColumn("rank", F.lit(1).cast("long"))
 
 
 def _candidates(reps: DataFrame, similarity: float, groups: _Groups) -> tuple[DataFrame, DataFrame]:
