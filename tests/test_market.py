@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from zonescore.operators import announcements, distance, fetches, listings, names, price_model, score_versions
+from zonescore.operators import announcements, distance, fetches, listings, names, price_breaks, price_model, score_versions
 from tests.conftest import rows
 
 UTC = dt.timezone.utc
@@ -199,3 +199,25 @@ def test_any_version_can_be_rebuilt_from_the_spans(spark):
         assert held == {z: pytest.approx(sum(s) / len(s)) for z, s in scores.items()}
     keys = [(r["zone"], r["valid_from"]) for r in spans]
     assert len(keys) == len(set(keys)) < sum(r["versions"] for r in spans)
+
+
+def test_price_breaks_equal_a_search_of_all_cuts(spark):
+    rng = np.random.default_rng(6)
+
+    def cost(y, cuts):
+        spread = sum(np.square(p - p.mean()).sum() for p in np.split(y, cuts))
+        return spread + len(cuts) * 3 * np.mean(np.diff(y) ** 2) / 2 * np.log(len(y))
+
+    some, expected = [], set()
+    for zone in range(40):
+        n = int(rng.integers(4, 13))
+        y = np.round(rng.normal(9, 0.05, n) + 0.3 * (np.arange(n) >= rng.integers(0, 13)), 3) if zone else np.full(n, 9.0)
+        months = [dt.date(2024 + i // 12, i % 12 + 1, 1) for i in range(n)]
+        some += [("Pune", f"z{zone}", m, float(np.exp(v))) for m, v in zip(months, y)]
+        places = [c for k in range(4) for c in itertools.combinations(range(3, n - 2), k) if all(b - a >= 3 for a, b in zip(c, c[1:]))]
+        if n >= 6 and y.min() < y.max():
+            cuts = min(places, key=lambda c: (round(cost(y, list(c)), 10), len(c), c))
+            means = [p.mean() for p in np.split(y, list(cuts))]
+            expected |= {(f"z{zone}", months[c], round(np.exp(b - a) - 1, 8)) for c, a, b in zip(cuts, means, means[1:])}
+    found = price_breaks.price_breaks(spark.createDataFrame(some, "city string, zone string, month date, median_psf double").repartition(3))
+    assert {(r["zone"], r["month"], round(r["shift"], 8)) for r in rows(found)} == expected and len(expected) > 10

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonescore.operators import announcements, distance, fetches, listings, names, pages, price_model, score_versions
+from zonescore.operators import announcements, distance, fetches, listings, names, pages, price_breaks as breaks, price_model, score_versions
 from zonescore.plans import inputs
 from zonescore.plans.extraction import extracted_market
-from zonescore.plans.monitoring import reconcile_names
+from zonescore.plans.monitoring import reconcile_names, zone_price_trend
 
 
 def _portal_listings(spark: SparkSession, tables_dir: str, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -47,6 +47,11 @@ def price_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(report, "term string, value string, coefficient double")
 
 
+def price_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a zone's price level shifted for good."""
+    return breaks.price_breaks(zone_price_trend(spark, tables_dir))
+
+
 def source_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per URL, every unbroken run of failed fetches."""
     return fetches.outages(inputs.landed_pages(spark, tables_dir))
