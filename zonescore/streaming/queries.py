@@ -14,7 +14,7 @@ from zonescore.plans import inputs
 from zonescore.session import workspace
 from zonescore.sources import exports
 from zonescore.sources.store import read_latest
-from zonescore.streaming import jobs
+from zonescore.streaming import jobs, weekly
 
 
 def _stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -60,3 +60,9 @@ def stream_extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.extract_page_stream(stream, manifest, f"{base}/market", f"{base}/checkpoint")
     return jobs.read_batches(spark, f"{base}/market", pages.LISTING_SCHEMA).select(*pages.LISTING_COLUMNS)
 
+
+def weekly_prices(spark: SparkSession, tables_dir: str, delay_days: int = weekly.DELAY_DAYS) -> DataFrame:
+    """Listings and mean price per city and week, kept up to date while pages stream in."""
+    base = workspace(spark, tables_dir, "weekly_prices")
+    weekly.maintain_weekly_prices(_stream(spark, tables_dir, "landed_pages"), inputs.manifest(spark, tables_dir), base, delay_days)
+    return weekly.weekly_prices(spark, base)
