@@ -32,6 +32,15 @@ def test_global_positions_are_gap_free(spark):
     assert (first["k"], first["id"]) == (0, 0)
 
 
+def test_rows_stay_in_the_order_of_their_positions(spark):
+    rows = spark.range(0, 5000).select((F.col("id") % 3).alias("city"), (F.col("id") * 7919 % 5000).alias("score")).repartition(7)
+    ranked = positions(rows, [F.desc("score")], group=["city"], name="rank", keep_order=True)
+    got = [(r["city"], r["rank"], -r["score"]) for r in ranked.collect()]
+    assert got == sorted(got) and len(got) == 5000
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "rangepartitioning" not in plan
+
+
 def test_publish_keeps_previous_version_until_a_new_one_commits(spark, scratch):
     location = os.path.join(scratch, "table")
     assert latest_version(spark, location) is None

@@ -25,6 +25,7 @@ PORTAL_B = "portal_b"
 DOCUMENTS = "municipal_documents"
 TABLE_KINDS = [MUNICIPAL_TABLES, LISTING_TABLES]
 PORTAL_KINDS = [PORTAL_A, PORTAL_B]
+MARKET_KINDS = [LISTING_TABLES, *PORTAL_KINDS]
 
 # How each portal's pages are read and its cards valued.
 PORTAL_PROFILES = {

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from zonescore.operators import documents, fetches, pages
 from zonescore.operators.pages import CARD_KEY
 from zonescore.plans import inputs
+from zonescore.session import staged
 
 
 def _parsed(spark: SparkSession, tables_dir: str, kinds: list[str]) -> DataFrame:
@@ -183,38 +184,32 @@ def document_declarations(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- unions
 
 
-def extracted_declarations(manifest: DataFrame, landed: DataFrame, assembled: DataFrame) -> DataFrame:
-    """Table-derived and document-derived declarations, repeats kept."""
-    parsed = pages.parsed_pages(manifest, landed, [pages.MUNICIPAL_TABLES])
+def declarations_from(parsed: DataFrame, assembled: DataFrame) -> DataFrame:
+    """Declarations from the municipal tables among parsed pages and from documents, repeats kept."""
     return pages.table_declarations(pages.table_rows(parsed)).unionByName(
         documents.document_declarations(assembled)
     )
 
 
-def extracted_market(
-    manifest: DataFrame,
-    landed: DataFrame,
-    carry: Sequence[str] = (),
-    hosts: dict[str, str] | None = None,
-) -> DataFrame:
-    """Table market rows and both portals' listing rows by column name; absent columns null.
+def market_from(parsed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Market rows from the listing tables and portals among parsed pages; absent columns null."""
+    return pages.table_market(pages.table_rows(parsed), carry).unionByName(
+        pages.portal_listings(parsed, carry), allowMissingColumns=True
+    ).select(*pages.LISTING_COLUMNS, *carry)
+
+
+def extracted_market(manifest: DataFrame, landed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Table market rows and both portals' listing rows by column name.
 
-    Each branch parses the pages of its own kinds, so every page is parsed
-    once. ``carry`` names page columns (fetch_id, source_kind, fetched_at) to
-    append; ``hosts`` gives a portal kind's own host name.
+    Pages are read and parsed in one pass, which is stored for both kinds of
+    rows. ``carry`` names page columns (fetch_id, source_kind, fetched_at) to append.
     """
-    tables = pages.table_rows(pages.parsed_pages(manifest, landed, [pages.LISTING_TABLES]))
-    portals = pages.parsed_pages(manifest, landed, pages.PORTAL_KINDS, hosts)
-    return pages.table_market(tables, carry).unionByName(
-        pages.portal_listings(portals, carry), allowMissingColumns=True
-    ).select(*pages.LISTING_COLUMNS, *carry)
+    return market_from(staged(pages.parsed_pages(manifest, landed, pages.MARKET_KINDS)), carry)
 
 
 def union_declarations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declarations from HTML tables and from documents in one table."""
-    return extracted_declarations(
-        inputs.manifest(spark, tables_dir), inputs.landed_pages(spark, tables_dir), _documents(spark, tables_dir)
-    )
+    return declarations_from(_parsed(spark, tables_dir, [pages.MUNICIPAL_TABLES]), _documents(spark, tables_dir))
 
 
 def union_market(spark: SparkSession, tables_dir: str) -> DataFrame:

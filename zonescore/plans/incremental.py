@@ -120,9 +120,6 @@ def upsert_zone_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ingested market
 
 
-MARKET_KINDS = [pages.LISTING_TABLES, *pages.PORTAL_KINDS]
-
-
 def _successful(landed: DataFrame) -> DataFrame:
     return landed.filter((F.col("status") < 400) & F.col("html").isNotNull())
 
@@ -140,7 +137,7 @@ def merge_market_batch(
     (fetched_at, fetch_id). Failed fetches and older fetches change nothing.
     """
     version = batch_version(batch_id)
-    listed = manifest.filter(F.col("source_kind").isin(MARKET_KINDS)).select("url").distinct()
+    listed = manifest.filter(F.col("source_kind").isin(pages.MARKET_KINDS)).select("url").distinct()
     ok = _successful(landed_batch).join(listed, "url", "left_semi")
     candidates = ok.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("candidate"))
     current = read_latest(spark, f"{base}/current", CURRENT_SCHEMA, before=version)

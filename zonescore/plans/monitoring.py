@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from zonescore.operators import documents, fetches, names, pages, prices, tuning
 from zonescore.plans import inputs
-from zonescore.plans.extraction import extracted_market
+from zonescore.plans.extraction import extracted_market, market_from
 from zonescore.session import staged
 
 
@@ -38,11 +38,11 @@ def source_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
     # A page listed for several cities counts once.
     once = manifest.groupBy("source_kind", "url").agg(F.min("default_city").alias("default_city"))
     origin = ["source_kind", "fetch_id"]
-    works = pages.table_rows(pages.parsed_pages(once, landed, [pages.MUNICIPAL_TABLES]))
+    parsed = staged(pages.parsed_pages(once, landed, [pages.MUNICIPAL_TABLES, *pages.MARKET_KINDS]))
     extracted = (
-        extracted_market(once, landed, carry=origin)
+        market_from(parsed, carry=origin)
         .select(*origin, F.lit(True).alias("is_market"))
-        .unionByName(pages.table_declarations(works, carry=origin).select(*origin, F.lit(False).alias("is_market")))
+        .unionByName(pages.table_declarations(pages.table_rows(parsed), carry=origin).select(*origin, F.lit(False).alias("is_market")))
     )
     document_pages = inputs.document_pages(spark, tables_dir)
     declared = documents.document_declarations(documents.assemble_documents(once, document_pages))

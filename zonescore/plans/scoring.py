@@ -296,10 +296,10 @@ def projections(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rank_within_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score rows ranked within their city, best first, without a per-city window."""
     order = scoring.score_order()[1:]
-    ranked = positions(zone_scores(spark, tables_dir), order, group=["city"], name="city_rank")
+    ranked = positions(zone_scores(spark, tables_dir), order, group=["city"], name="city_rank", keep_order=True)
     return ranked.select(
         "city", "zone", "growth_velocity_score", "hotspot_tier", F.col("city_rank").cast("int").alias("city_rank")
-    ).orderBy("city", "city_rank")
+    )
 
 
 def tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -383,8 +383,8 @@ def rank_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     order = [F.desc("growth_velocity_score"), F.asc("city"), F.asc("zone")] + [
         F.asc(c) for c in scoring.SCORE_COLUMNS if c not in ("city", "zone", "growth_velocity_score")
     ]
-    ranked = positions(_scan_scores(spark, tables_dir), order, name="position")
-    return ranked.select(*scoring.SCORE_COLUMNS, "position").orderBy("position")
+    ranked = positions(_scan_scores(spark, tables_dir), order, name="position", keep_order=True)
+    return ranked.select(*scoring.SCORE_COLUMNS, "position")
 
 
 def markers(scored: DataFrame, more: Sequence[str] = ()) -> DataFrame:
