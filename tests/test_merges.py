@@ -46,6 +46,22 @@ def test_only_newly_landed_pages_are_merged(spark, scratch):
     assert batches(spark, scratch, "upsert_ingested_market", "processed") == ["batch_id=0", "batch_id=1"]
 
 
+def test_pages_landed_before_their_source_is_listed_are_merged_later(spark, scratch):
+    def listed(url):
+        source = [(pages.LISTING_TABLES, url, "Pune")]
+        spark.createDataFrame(source, "source_kind string, url string, default_city string").write.mode("append").parquet(f"{scratch}/source_manifest.parquet")
+
+    def zones():
+        return sorted(r["zone"] for r in rows(incremental.upsert_ingested_market(spark, scratch)))
+
+    landed = [(i, url, 200, dt.datetime(2025, 1, 5), ROW.format(zone, 10)) for i, url, zone in ((1, "u1", "Hill"), (2, "u2", "Lake"))]
+    spark.createDataFrame(landed, PAGES_DDL).write.parquet(f"{scratch}/landed_pages.parquet")
+    listed("u1")
+    assert zones() == ["Hill"]
+    listed("u2")
+    assert zones() == ["Hill", "Lake"]
+
+
 def test_only_newly_landed_declarations_are_merged(spark, scratch):
     ddl = ", ".join(f"{c} string" for c in ["city", "zone", "lat", "lon", "declaration_type", "announced_date", "infra_impact_score"])
 

@@ -124,6 +124,11 @@ def _successful(landed: DataFrame) -> DataFrame:
     return landed.filter((F.col("status") < 400) & F.col("html").isNotNull())
 
 
+def _listed(manifest: DataFrame, landed: DataFrame) -> DataFrame:
+    """The fetches of URLs that the manifest lists as market sources."""
+    return landed.join(manifest.filter(F.col("source_kind").isin(pages.MARKET_KINDS)).select("url").distinct(), "url", "left_semi")
+
+
 def merge_market_batch(
     spark: SparkSession,
     manifest: DataFrame,
@@ -137,8 +142,7 @@ def merge_market_batch(
     (fetched_at, fetch_id). Failed fetches and older fetches change nothing.
     """
     version = batch_version(batch_id)
-    listed = manifest.filter(F.col("source_kind").isin(pages.MARKET_KINDS)).select("url").distinct()
-    ok = _successful(landed_batch).join(listed, "url", "left_semi")
+    ok = _successful(_listed(manifest, landed_batch))
     candidates = ok.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("candidate"))
     current = read_latest(spark, f"{base}/current", CURRENT_SCHEMA, before=version)
     if current is None:
@@ -166,12 +170,14 @@ def upsert_ingested_market(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Fetches are recorded as processed after their rows are stored, so a stopped
     call is repeated whole and a finished one never processes a fetch again.
+    Fetches of unlisted URLs wait until the manifest lists them.
     """
     base = workspace(spark, tables_dir, "upsert_ingested_market")
     record = f"{base}/processed"
     done = finished_batches(spark, record)
     processed = read_record(spark, record, done, PROCESSED_FETCH_SCHEMA)
-    landed = inputs.landed_pages(spark, tables_dir).join(processed, "fetch_id", "left_anti")
+    manifest = inputs.manifest(spark, tables_dir)
+    landed = _listed(manifest, inputs.landed_pages(spark, tables_dir)).join(processed, "fetch_id", "left_anti")
     if not done or not landed.isEmpty():
-        merge_market_batch(spark, inputs.manifest(spark, tables_dir), landed, base, len(done))
+        merge_market_batch(spark, manifest, landed, base, len(done))
     return read_latest(spark, f"{base}/market", MARKET_STATE_SCHEMA)
