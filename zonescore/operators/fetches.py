@@ -10,13 +10,14 @@ from zonescore.operators.ranking import positions
 from zonescore.session import staged
 
 
-def _successful() -> F.Column:
+def successful() -> F.Column:
+    """Whether a fetch brought a page."""
     return (F.col("status") < 400) & F.col("html").isNotNull() & (F.col("html") != "")
 
 
 def url_fetch_stats(pages: DataFrame) -> DataFrame:
     """Per URL: fetches, failed fetches, empty successes and the latest successful fetch."""
-    latest = F.max(F.when(_successful(), F.struct("fetched_at", "fetch_id")))
+    latest = F.max(F.when(successful(), F.struct("fetched_at", "fetch_id")))
     return pages.groupBy("url").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count(F.when(F.col("status") >= 400, 1)).alias("failed"),
@@ -132,7 +133,7 @@ def outages(pages: DataFrame) -> DataFrame:
     Both numbers grow alike within a run, so their difference names it, and a
     URL with very many fetches is handled by many tasks.
     """
-    slim = pages.select("url", "fetch_id", "fetched_at", "status", (~F.coalesce(_successful(), F.lit(False))).alias("is_failed"))
+    slim = pages.select("url", "fetch_id", "fetched_at", "status", (~F.coalesce(successful(), F.lit(False))).alias("is_failed"))
     numbered = staged(positions(slim, [F.asc("fetched_at"), F.asc("fetch_id")], ["url"], "n"))
     failures = positions(numbered.filter("is_failed").drop("is_failed"), [F.asc("n")], ["url"], "n_failed")
     first, last = F.min(F.struct("n", "fetch_id", "fetched_at")), F.max(F.struct("n", "status"))

@@ -205,6 +205,42 @@ def cards(root: Node, profile: str, prefix: int, heading_tags: set[str], host: s
     return out
 
 
+class _TextRuns(HTMLParser):
+    """Collects the text between each two tags or comments."""
+
+    def __init__(self) -> None:
+        super().__init__(convert_charrefs=True)
+        self.runs = [""]
+
+    def handle_starttag(self, tag, attrs):
+        self.runs.append("")
+
+    def handle_endtag(self, tag):
+        self.runs.append("")
+
+    def handle_comment(self, data):
+        self.runs.append("")
+
+    def handle_data(self, data):
+        if self.cdata_elem not in ("script", "style"):
+            self.runs[-1] += data
+
+
+def text_runs(html: str) -> list[str]:
+    """The page's texts between tags, cleaned, without empty ones, scripts and styles."""
+    reader = _TextRuns()
+    reader.feed(html)
+    reader.close()
+    return [text for text in map(clean, reader.runs) if text]
+
+
+def text_run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A ``mapInArrow`` function from (url, html) to (url, lines)."""
+    for batch in batches:
+        lines = [text_runs(html or "") for html in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lines, pa.list_(pa.string()))], names=["url", "lines"])
+
+
 TABLES_TYPE = pa.list_(
     pa.struct(
         [

@@ -60,6 +60,45 @@ def common_names(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def matched_names(common: DataFrame) -> DataFrame:
+    """The common names with what declares each name, before and after: its zone, its city or nothing."""
+    declared = F.col("declarations") > 0
+
+    def found(columns: list[str]) -> DataFrame:
+        return common.filter(declared).select(*columns).distinct()
+
+    cities = found(["city"]).withColumn("by_city", F.lit("city"))
+    common_zones = found(["common_city", "common_zone"]).withColumn("by_common_zone", F.lit("zone"))
+    common_cities = found(["common_city"]).withColumn("by_common_city", F.lit("city"))
+    joined = common.join(cities, "city", "left").join(common_zones, ["common_city", "common_zone"], "left").join(common_cities, "common_city", "left")
+    return joined.select(
+        "city", "zone", "common_city", "common_zone",
+        F.when(declared, "zone").otherwise(F.col("by_city")).alias("matched_before"),
+        F.coalesce("by_common_zone", "by_common_city").alias("matched"),
+    )
+
+
+def renamed(rows: DataFrame, matched: DataFrame) -> DataFrame:
+    """Rows under their common names, with ``exact_city`` and ``exact_zone`` as they were and what ``matched`` adds."""
+    exact = rows.withColumnsRenamed({"city": "exact_city", "zone": "exact_zone"})
+    common = matched.withColumnsRenamed({"city": "exact_city", "zone": "exact_zone", "common_city": "city", "common_zone": "zone"})
+    return exact.join(common, ["exact_city", "exact_zone"])
+
+
+def common_weights(weights: DataFrame, common: DataFrame) -> DataFrame:
+    """One weight row per common city name; the row already spelled so wins, else the first spelling.
+
+    The row ``default`` keeps its name, since it stands for all other cities.
+    """
+    usual = common.select(folded(F.col("city")).alias("fold"), "common_city").distinct()
+    named = weights.withColumn("fold", folded(F.col("city"))).join(usual, "fold", "left")
+    name = F.when(F.col("city") == "default", F.col("city")).otherwise(F.coalesce("common_city", _known_city(F.col("fold")), "city"))
+    first = F.min(F.struct((F.col("city") != F.col("name")).alias("other"), *weights.columns)).alias("first")
+    return named.withColumn("name", name).groupBy("name").agg(first).select(
+        F.col("name").alias("city"), *[F.col(f"first.{c}").alias(c) for c in weights.columns if c != "city"]
+    )
+
+
 def _codes(name: Column) -> Column:
     """The words that tell numbered or lettered zones apart: those with a digit, or of a single letter."""
     found = F.regexp_extract_all(name, F.lit(r"[\p{L}\p{N}]+"), F.lit(0))

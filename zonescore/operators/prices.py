@@ -22,8 +22,8 @@ def asking_prices(market: DataFrame) -> DataFrame:
     )
 
 
-def monthly_medians(prices: DataFrame) -> DataFrame:
-    """Per city, zone and month: listings, exact median price, and its change on a year earlier.
+def median_prices(prices: DataFrame) -> DataFrame:
+    """Per city, zone and month: listings and the exact median price.
 
     Equal prices are counted before they meet, so a busy zone brings one row
     per distinct price to the median.
@@ -39,12 +39,13 @@ def monthly_medians(prices: DataFrame) -> DataFrame:
     # The two middle values; the same one if the count is odd.
     low = F.min(F.when(2 * F.col("upto") >= F.col("listings"), F.col("psf")))
     high = F.min(F.when(2 * F.col("upto") > F.col("listings"), F.col("psf")))
-    medians = staged(
-        placed.groupBy(*keys).agg(
-            F.max("listings").alias("listings"),
-            ((low + high) / 2).alias("median_psf"),
-        )
-    )
+    return placed.groupBy(*keys).agg(F.max("listings").alias("listings"), ((low + high) / 2).alias("median_psf"))
+
+
+def monthly_medians(prices: DataFrame) -> DataFrame:
+    """The median price per city, zone and month, and its change on a year earlier."""
+    keys = ["city", "zone", "month"]
+    medians = staged(median_prices(prices))
     year_ago = medians.select(
         "city", "zone", F.add_months("month", 12).alias("month"), F.col("median_psf").alias("year_ago_psf")
     )

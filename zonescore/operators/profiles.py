@@ -8,6 +8,8 @@ feature row. Keys match exactly and case-sensitively.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,11 +100,12 @@ def rolled_up_profiles(declarations: DataFrame) -> tuple[DataFrame, DataFrame]:
     return profile_means(zone_sums, ["city", "zone"]), profile_means(city_sums, ["city"])
 
 
-def zone_signal_lookup(market: DataFrame, declarations: DataFrame) -> DataFrame:
+def zone_signal_lookup(market: DataFrame, declarations: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Every market row with its zone's signal and coordinates, else its city's.
 
     Each of municipal_lead_raw, lat and lon falls back on its own; ``matched``
-    says whether the zone, the city or nothing was found.
+    says whether the zone, the city or nothing was found. ``carry`` names
+    further market columns to keep.
     """
     zone_means, city_means = rolled_up_profiles(declarations)
     zones = zone_means.select(
@@ -120,13 +123,14 @@ def zone_signal_lookup(market: DataFrame, declarations: DataFrame) -> DataFrame:
         F.col("lon").alias("c_lon"),
         F.lit(True).alias("c_found"),
     )
-    joined = market.select(*MARKET_COLUMNS).join(zones, ["city", "zone"], "left").join(cities, "city", "left")
+    joined = market.select(*MARKET_COLUMNS, *carry).join(zones, ["city", "zone"], "left").join(cities, "city", "left")
     return joined.select(
         *MARKET_COLUMNS,
         F.coalesce("z_lead", "c_lead").alias("municipal_lead_raw"),
         F.coalesce("z_lat", "c_lat").alias("lat"),
         F.coalesce("z_lon", "c_lon").alias("lon"),
         F.when(F.col("z_found"), F.lit("zone")).when(F.col("c_found"), F.lit("city")).alias("matched"),
+        *carry,
     )
 
 
@@ -146,9 +150,13 @@ def _located(df: DataFrame) -> DataFrame:
     )
 
 
-def zone_features(market: DataFrame, declarations: DataFrame) -> DataFrame:
+def zone_features(market: DataFrame, declarations: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Located market rows with signal, coordinates, pricing velocity and undervaluation."""
-    located = _located(zone_signal_lookup(market, declarations))
+    return features_of(_located(zone_signal_lookup(market, declarations, carry)), carry)
+
+
+def features_of(located: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The feature columns of market rows that have a signal and coordinates."""
     return located.select(
         *MARKET_COLUMNS,
         pricing_velocity(F.col("price_psf_current"), F.col("price_psf_12m_ago")).alias("pricing_velocity"),
@@ -156,6 +164,7 @@ def zone_features(market: DataFrame, declarations: DataFrame) -> DataFrame:
         "municipal_lead_raw",
         "lat",
         "lon",
+        *carry,
     )
 
 

@@ -2,7 +2,9 @@
 
 Bounds for normalisation span the whole feature table. They come from one
 global aggregate (a single row), which is broadcast back onto the rows, so
-no window ever gathers the table into one partition.
+no window ever gathers the table into one partition. Where a table holds the
+rows of several scoring runs, ``run`` names the column that tells them apart,
+and bounds and weights are those of each run.
 """
 
 from __future__ import annotations
@@ -67,21 +69,21 @@ SCORE_COLUMNS = score_columns()
 WEIGHT_COLUMNS = ["w_municipal", "w_demand", "w_undervaluation"]
 
 
-def signal_bounds(df: DataFrame, signals: list[str] = SIGNALS) -> DataFrame:
-    """One row with the minimum and maximum of every signal, nulls ignored."""
+def signal_bounds(df: DataFrame, signals: list[str] = SIGNALS, run: str | None = None) -> DataFrame:
+    """One row (per run) with the minimum and maximum of every signal, nulls ignored."""
     aggs = []
     for s in signals:
         aggs += [F.min(s).alias(f"{s}__min"), F.max(s).alias(f"{s}__max")]
-    return df.agg(*aggs)
+    return df.groupBy(*[run] if run else []).agg(*aggs)
 
 
-def normalised(df: DataFrame, signals: list[str] = SIGNALS) -> DataFrame:
+def normalised(df: DataFrame, signals: list[str] = SIGNALS, run: str | None = None) -> DataFrame:
     """Adds ``<signal>_norm`` = (x - min) / (max - min) over the whole table.
 
     A constant or all-null column gives 0 on every row.
     """
-    bounds = signal_bounds(df, signals)
-    joined = df.crossJoin(F.broadcast(bounds))
+    bounds = F.broadcast(signal_bounds(df, signals, run))
+    joined = df.join(bounds, run) if run else df.crossJoin(bounds)
     norms = {}
     for s in signals:
         lo, hi = F.col(f"{s}__min"), F.col(f"{s}__max")
@@ -99,9 +101,9 @@ def demand_norm() -> Column:
     return total
 
 
-def components(df: DataFrame) -> DataFrame:
+def components(df: DataFrame, run: str | None = None) -> DataFrame:
     """Adds municipal_lead_norm, demand_norm and undervaluation_norm."""
-    return normalised(df).withColumns(
+    return normalised(df, run=run).withColumns(
         {
             "municipal_lead_norm": F.col("municipal_lead_raw_norm"),
             "demand_norm": demand_norm(),
@@ -147,27 +149,30 @@ def resolve_weights(cities: DataFrame, weights: DataFrame | None) -> DataFrame:
     return picked.select("city", *WEIGHT_COLUMNS, "source")
 
 
-def _attach_weights(rows: DataFrame, weights: DataFrame | None) -> DataFrame:
+def _attach_weights(rows: DataFrame, weights: DataFrame | None, run: str | None = None) -> DataFrame:
+    runs = [run] if run else []
     d_m, d_d, d_u = (F.lit(DEFAULT_WEIGHTS[k]) for k in ("municipal", "demand", "undervaluation"))
     if weights is None:
         return rows.withColumns(
             {"w_municipal": d_m, "w_demand": d_d, "w_undervaluation": d_u, "source": F.lit("constant")}
         )
     own = weights.select(
+        *runs,
         "city",
         F.col("municipal").alias("_own_m"),
         F.col("demand").alias("_own_d"),
         F.col("undervaluation").alias("_own_u"),
         F.lit(True).alias("_own"),
     )
-    # At most one row: the weights table has one row per city.
+    # At most one row per run: the weights table has one row per city.
     fallback = weights.filter(F.col("city") == "default").select(
+        *runs,
         F.col("municipal").alias("_def_m"),
         F.col("demand").alias("_def_d"),
         F.col("undervaluation").alias("_def_u"),
         F.lit(True).alias("_def"),
     )
-    joined = rows.join(own, "city", "left").join(F.broadcast(fallback), F.lit(True), "left")
+    joined = rows.join(own, [*runs, "city"], "left").join(F.broadcast(fallback), run or F.lit(True), "left")
 
     def pick(own_c: str, def_c: str, constant: Column) -> Column:
         return (
@@ -188,9 +193,9 @@ def _attach_weights(rows: DataFrame, weights: DataFrame | None) -> DataFrame:
     ).drop("_own_m", "_own_d", "_own_u", "_own", "_def_m", "_def_d", "_def_u", "_def")
 
 
-def growth_scores(features: DataFrame, weights: DataFrame | None = None) -> DataFrame:
+def growth_scores(features: DataFrame, weights: DataFrame | None = None, run: str | None = None) -> DataFrame:
     """Components, weights used and the rounded growth velocity score per feature row."""
-    scored = _attach_weights(components(features), weights)
+    scored = _attach_weights(components(features, run), weights, run)
     return scored.withColumn(
         "growth_velocity_score",
         round2(weighted_score(F.col("w_municipal"), F.col("w_demand"), F.col("w_undervaluation"))),
@@ -198,13 +203,16 @@ def growth_scores(features: DataFrame, weights: DataFrame | None = None) -> Data
 
 
 def score_table(
-    features: DataFrame, weights: DataFrame | None = None, horizons: Sequence[int] = HORIZONS
+    features: DataFrame, weights: DataFrame | None = None, horizons: Sequence[int] = HORIZONS, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """The score table: score, tier and one projection per horizon for every feature row."""
+    """The score table: score, tier and one projection per horizon for every feature row.
+
+    ``carry`` names further feature columns to append.
+    """
     scored = growth_scores(features, weights)
     score = F.col("growth_velocity_score")
     tiered = scored.withColumn("hotspot_tier", hotspot_tier(score))
-    return tiered.withColumns(projections(score, horizons)).select(*score_columns(horizons))
+    return tiered.withColumns(projections(score, horizons)).select(*score_columns(horizons), *carry)
 
 
 def score_order(score_col: str = "growth_velocity_score") -> list[Column]:

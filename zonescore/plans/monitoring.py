@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonescore.operators import documents, fetches, names, pages, prices, tuning
+from zonescore.operators import boilerplate, documents, fetches, names, pages, prices, profiles, scoring, tuning
 from zonescore.plans import inputs
 from zonescore.plans.extraction import extracted_market, market_from
 from zonescore.session import staged
@@ -65,6 +65,26 @@ def reconcile_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def scores_by_common_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The score table under common names, marking rows that find a declaration only through them."""
+    common = staged(reconcile_names(spark, tables_dir))
+    matched = staged(names.matched_names(common))
+    added = ["exact_city", "exact_zone", "matched_before", "matched"]
+    market = names.renamed(inputs.market(spark, tables_dir), matched)
+    declarations = names.renamed(inputs.declarations(spark, tables_dir), matched)
+    features = profiles.zone_features(market.withColumnRenamed("matched", "matched_after"), declarations, [*added[:3], "matched_after"])
+    weights = names.common_weights(inputs.weights(spark, tables_dir), common)
+    table = scoring.score_table(staged(features.withColumnRenamed("matched_after", "matched")), weights, carry=added)
+    return table.orderBy(*scoring.score_order(), *added[:2])
+
+
+def host_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host, the lines that most of its documents share, with the words that they take."""
+    return boilerplate.shared_lines(
+        boilerplate.document_lines(inputs.landed_pages(spark, tables_dir), inputs.document_pages(spark, tables_dir))
+    )
+
+
 def tuning_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How tuned and default weights predict the returns of zones left out of tuning, per city."""
     return tuning.backtest(staged(inputs.history(spark, tables_dir)))

@@ -7,6 +7,8 @@ set aside the dropped rows with the first reason that applies.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,21 +113,22 @@ def with_default_city(df: DataFrame) -> DataFrame:
     return df.withColumn("city", city_or_default(F.col("city").cast("string")))
 
 
-def text_columns(df: DataFrame, table: str) -> DataFrame:
-    """Required columns checked; an absent optional city becomes null text."""
+def text_columns(df: DataFrame, table: str, carry: Sequence[str] = ()) -> DataFrame:
+    """Required columns checked; an absent optional city becomes null text. ``carry`` columns stay as they are."""
     check_columns(df, table)
     if "city" not in df.columns:
         df = df.withColumn("city", F.lit(None).cast("string"))
-    return df.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS[table]])
+    return df.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS[table]], *carry)
 
 
-def typed_market(df: DataFrame) -> DataFrame:
+def typed_market(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Market rows typed cell by cell; no row dropped."""
-    raw = text_columns(df, MARKET)
+    raw = text_columns(df, MARKET, carry)
     return raw.select(
         city_or_default(F.col("city")).alias("city"),
         present(F.col("zone")).alias("zone"),
         *[plain_number(F.col(c)).alias(c) for c in MARKET_MEASURES],
+        *carry,
     )
 
 
@@ -151,9 +154,9 @@ def clean_declarations(df: DataFrame) -> DataFrame:
     return typed.filter(_complete(["zone", *DECLARATION_MEASURES]))
 
 
-def clean_market(df: DataFrame) -> DataFrame:
+def clean_market(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Typed market rows that have a zone and all six measures."""
-    return typed_market(df).filter(_complete(["zone", *MARKET_MEASURES]))
+    return typed_market(df, carry).filter(_complete(["zone", *MARKET_MEASURES]))
 
 
 def clean_history(df: DataFrame) -> DataFrame:
