@@ -93,7 +93,7 @@ def sorted_by_id(values: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
 def cogrouped(docs: DataFrame, found: DataFrame, parts: int, use, result: str) -> DataFrame:
     """Give ``use`` the texts of each part together with what was found about them.
 
-    ``docs`` has the columns of ``texts``; ``found`` has packed rows with a part.
+    ``docs`` begins with the columns of ``texts``; ``found`` has packed rows with a part.
     """
-    left = docs.select("id", "text", part_of(F.col("id"), parts).alias("part")).groupBy("part")
+    left = docs.withColumn("part", part_of(F.col("id"), parts)).groupBy("part")
     return left.cogroup(found.groupBy("part")).applyInArrow(use, result)

@@ -2,8 +2,8 @@
 
 Lines that many documents of one host share are navigation, notices or
 templates. Normalised lines are hashed, the documents that hold each are
-counted per host, and lines above the limit are removed from all but the first
-of those documents that is good by itself. A document with little left is rejected.
+counted per host, and lines above the limit are removed from all but one of
+those documents, which is kept. A document with little left is rejected.
 
 All of it runs as column expressions and SQL operators inside Spark.
 """
@@ -25,6 +25,9 @@ LEAST_WORDS = 20
 #: ... and may lose or repeat no more than these percentages of them.
 MOST_REMOVED, MOST_REPEATED = 70, 30
 
+#: A document without its common lines: good, good only with them, or bad anyway.
+_STANDS, _DEPENDS, _FAILS = 0, 1, 2
+
 
 def _repeated_words(own: Column) -> Column:
     """Words in ``WINDOW``-word runs that the array ``own`` holds twice or more."""
@@ -86,10 +89,13 @@ def judged_documents(
     Returns ``id_col``, ``text_hash``, the counts of ``text_statistics``,
     ``base_failed`` (too short or repetitive by itself), ``boilerplate`` (hashes
     of its lines to remove), ``n_boilerplate_words`` and ``kept``. Null and
-    empty texts have no words and fail. A null host is a host. A line stays in
-    the document with the smallest id among those that don't fail by
-    themselves, so it isn't left to a rejected one. Repeated rows get equal verdicts; each counts as a document that holds
-    its lines.
+    empty texts have no words and fail. A null host is a host. Repeated rows get
+    equal verdicts; each counts as a document that holds its lines.
+
+    Each boilerplate line stays in one document that is kept: the one with the
+    smallest id among those with enough words of their own. If no holder has
+    enough, as with copies of one text, the first that passes by itself keeps all
+    its lines. Only lines that rejected documents alone hold are lost.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     line = lambda x: F.struct(F.xxhash64(normalised(x)).alias("line"), F.size(words(x)).alias("n"))
@@ -104,25 +110,35 @@ def judged_documents(
     )
     words_of, repeated = F.col("own.n_words"), F.col("own.n_repeat_words")
     failed = (words_of < LEAST_WORDS) | (100 * repeated > MOST_REPEATED * words_of)
-    lines = counted.select("row", "id", F.xxhash64("host").alias("host"), F.explode("lines").alias("x"))
-    holder = F.struct(failed.alias("failed"), F.col("id").isNull().alias("unnamed"), "id")
-    spread = counted.select(holder.alias("holder"), F.xxhash64("host").alias("host"), F.explode(F.array_distinct("lines.line")).alias("line"))
+    depleted = lambda gone: (F.col("n_words") - gone < LEAST_WORDS) | (100 * gone > MOST_REMOVED * F.col("n_words"))
+    found = counted.select("row", "id", "text_hash", "own.*", failed.alias("base_failed"))
+    lines = counted.select("row", F.xxhash64("host").alias("host"), F.explode("lines").alias("x"))
     common = (
-        spread.groupBy("host", "line")
-        .agg(F.count(F.lit(1)).alias("holders"), F.min("holder")["id"].alias("first"))
+        counted.select(F.xxhash64("host").alias("host"), F.explode(F.array_distinct("lines.line")).alias("line"))
+        .groupBy("host", "line")
+        .agg(F.count(F.lit(1)).alias("holders"))
         .filter(F.col("holders") > most_documents)
-        .select("host", "line", "first")
     )
+    held = stored(lines.select("row", "host", "x.line", "x.n").join(common, ["host", "line"]).groupBy("row", "host", "line").agg(F.sum("n").alias("n")))
+    # How documents would fare without any common line decides which of them should keep one.
+    fare = found.join(held.groupBy("row").agg(F.sum("n").alias("common")), "row")
+    rank = F.when(F.col("base_failed"), _FAILS).when(depleted(F.col("common")), _DEPENDS).otherwise(_STANDS)
+    holder = F.struct(rank.alias("rank"), F.col("id").isNull().alias("unnamed"), "id", "text_hash")
+    held = stored(held.join(fare.select("row", holder.alias("holder")), "row"))
+    first = held.groupBy("host", "line").agg(F.min("holder").alias("first"))
+    own = F.col("holder") == F.col("first")
     removed = (
-        lines.select("row", "id", "host", "x.line", "x.n")
-        .join(common, ["host", "line"])
-        .filter(~F.col("id").eqNullSafe(F.col("first")))
+        held.join(first, ["host", "line"])
         .groupBy("row")
-        .agg(F.sum("n").alias("gone"), F.collect_set("line").alias("boilerplate"))
+        .agg(
+            F.max(own & (F.col("first.rank") == _DEPENDS)).alias("whole"),
+            F.sum(F.when(~own, F.col("n"))).alias("gone"),
+            F.collect_set(F.when(~own, F.col("line"))).alias("boilerplate"),
+        )
+        .filter("NOT whole")
     )
-    found = counted.select("row", "id", "text_hash", "own.*", failed.alias("base_failed")).join(removed, "row", "left")
+    found = found.join(removed, "row", "left")
     gone = F.coalesce("gone", F.lit(0))
-    depleted = (F.col("n_words") - gone < LEAST_WORDS) | (100 * gone > MOST_REMOVED * F.col("n_words"))
     return found.select(
         F.col("id").alias(id_col),
         "text_hash",
@@ -134,7 +150,7 @@ def judged_documents(
         "base_failed",
         F.coalesce("boilerplate", F.array().cast("array<bigint>")).alias("boilerplate"),
         gone.alias("n_boilerplate_words"),
-        (~F.col("base_failed") & ~depleted).alias("kept"),
+        (~F.col("base_failed") & ~depleted(gone)).alias("kept"),
     )
 
 

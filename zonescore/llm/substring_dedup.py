@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonescore.llm.exchange import (
-    NO_ID,
     cogrouped,
     found_in,
     local_copies,
@@ -110,7 +109,10 @@ def repeated_passages(
     twin. Other columns aren't read.
     """
     parts, anchor = part_count(docs), (window + 1) // 2
-    read = texts(docs, id_col, text_col)
+    # Rows are told apart by a number of their own, since ids may be missing or shared. Stored, so that it stays the same.
+    numbered = docs.select(F.col(id_col).cast("long").alias("name"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
+    numbered = stored(numbered)
+    read = texts(numbered, "row", "text")
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,15 +139,15 @@ def repeated_passages(
 
     def cut(own: pa.Table, found: pa.Table) -> pa.Table:
         repeats = sorted_by_id(unpacked(found, _PLACE))
-        return pa.Table.from_batches([_cut(b, repeats, window) for b in blocks(own)], schema=_KEPT)
+        kept = pa.Table.from_batches([_cut(b, repeats, window) for b in blocks(own)], schema=_KEPT)
+        return kept.set_column(0, "id", own.column("name"))
 
     probed = read.mapInArrow(probes, schema(_PROBE))
     hits = stored(probed.groupBy("part").applyInArrow(_meeting(_PROBE, parts, True), schema(_PLACE)))
     near = cogrouped(read, hits, parts, windows, schema(_WINDOW))
     repeats = stored(near.groupBy("part").applyInArrow(_meeting(_WINDOW, parts, False), schema(_PLACE)))
-    return cogrouped(read, repeats, parts, cut, _KEPT_SQL).select(
-        F.when(F.col("id") != int(NO_ID), F.col("id")).alias(id_col), "n_words", "n_removed", "kept_text", "removed"
-    )
+    named = numbered.select(F.col("row").alias("id"), F.col("text").cast("string").cast("binary").alias("text"), "name")
+    return cogrouped(named, repeats, parts, cut, _KEPT_SQL).withColumnRenamed("id", id_col)
 
 
 def _arrow(fields: dict) -> pa.Schema:
