@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import time
 
-from zonescore.operators.html import cards, parse, tables, text_of
+import pyarrow as pa
+
+from zonescore.operators.html import PIECE_BYTES, cards, parse, parse_batches, tables, text_of, text_run_batches
 
 
 def test_omitted_cell_and_row_ends():
@@ -29,3 +31,16 @@ def test_a_card_with_thousands_of_links_is_read_once():
     start = time.perf_counter()
     (card,) = cards(page, "B", 300, {"h2"}, "portal.test")
     assert len(card["link_texts"]) == 4000 and time.perf_counter() - start < 1
+
+
+def test_results_are_handed_on_before_a_whole_batch_is_parsed():
+    # Made-up pages, each with a third of the text that is parsed at once; one has none, one has more than all.
+    texts = [f"<p>page {i}" + " x" * (PIECE_BYTES // 6) for i in range(9)]
+    texts[4], texts[7] = None, "<p>page 7" + " x" * PIECE_BYTES
+    batch = pa.RecordBatch.from_pydict({"url": [str(i) for i in range(9)], "source_kind": ["a"] * 9, "html": texts})
+    profile = {"profile": "A", "prefix": 300, "headings": [], "host": "portal.test"}
+    for read in (parse_batches({"a": profile}), text_run_batches):
+        found = list(read(iter([batch])))
+        assert [b.num_rows for b in found] == [2, 3, 2, 1, 1]
+        assert [url for b in found for url in b.column("url").to_pylist()] == batch.column("url").to_pylist()
+    assert list(parse_batches({})(iter([batch.slice(0, 0)])))[0].num_rows == 0
