@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -27,6 +29,13 @@ def test_scores_keep_line_breaks_quotes_and_backslashes(spark, scratch):
     assert sorted(map(tuple, read_scores(spark, scratch).collect())) == sorted(values)
 
 
+def test_scores_take_less_room_than_their_text(spark, scratch):
+    row = tuple("Ward" if c in ("city", "zone") else "Monitor" if c == "hotspot_tier" else 1 / 3 for c in SCORE_COLUMNS)
+    write_scores(spark.createDataFrame([row] * 2000, score_schema()), scratch)
+    stored = sum(f.stat().st_size for f in Path(scratch).rglob("part-*"))
+    assert read_scores(spark, scratch).count() == 2000 and stored < 2000 * len(",".join(map(str, row))) / 2
+
+
 def test_zones_with_equal_means_rank_by_name(spark, monkeypatch):
     scores = [("C", "b", s) for s in (70.1, 20.2, 33.3)] + [("C", "a", s) for s in (33.3, 70.1, 20.2)] + [("C", "c", 41.2)] * 7
     table = spark.createDataFrame(scores, "city string, zone string, growth_velocity_score double").withColumn("hotspot_tier", F.lit("Emerging"))

@@ -20,8 +20,16 @@ def score_schema(horizons: Sequence[int] = HORIZONS) -> T.StructType:
     )
 
 
-def write_scores(scores: DataFrame, location: str) -> DataFrame:
-    """Publish a new version of the score table in score order; returns the sorted rows."""
+def write_scores(scores: DataFrame, location: str) -> None:
+    """Publish a new version of the score table in score order.
+
+    Rows go from the sort straight into the table, with no other copy on storage.
+    """
+    publish(scores.orderBy(*score_order()), location, fmt="csv")
+
+
+def write_and_keep_scores(scores: DataFrame, location: str) -> DataFrame:
+    """The same for callers that go on with the sorted rows, which are returned."""
     ordered = sorted_once(scores, score_order())
     publish(ordered, location, fmt="csv")
     return ordered
