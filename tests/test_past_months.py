@@ -132,3 +132,15 @@ def test_lines_that_a_host_repeats(spark):
     # Words of the three documents: 3 + 1 + 1 + 1, 3 + 1 + 2, and 1 + 1.
     expected = [("shop.example", "Home & away", 3, 2, 6, 6 / 14), ("shop.example", "Contact", 3, 3, 4, 4 / 14)]
     assert_same_rows(boilerplate.shared_lines(lines).collect(), expected)
+
+
+def test_a_document_is_one_row_however_many_lines_and_pages_it_has(spark):
+    # Made-up pages: the second repeats a line of the first, and one page row comes twice.
+    landed = spark.createDataFrame([(1, "http://h.test/a", WHEN, 200, "<p>x y</p><p>x y</p><p>z</p>")], "fetch_id long, url string, fetched_at timestamp, status int, html string")
+    texts = [("http://h.test/b", 1, "x y\n\nlast  one", WHEN), ("http://h.test/b", 2, "x y", WHEN), ("http://h.test/b", 2, "x y", WHEN)]
+    documents = boilerplate.document_lines(landed, spark.createDataFrame(texts, "url string, page_no int, text string, fetched_at timestamp"))
+    assert {r["url"]: sorted(r["lines"]) for r in documents.collect()} == {
+        "http://h.test/a": ["x y", "x y", "z"], "http://h.test/b": ["last one", "x y", "x y"]
+    }
+    assert documents.count() == 2
+    assert_same_rows(boilerplate.shared_lines(documents).collect(), [("h.test", "x y", 2, 2, 8, 8 / 11)])
